@@ -1,0 +1,25 @@
+"""Broadcasting only what is known to be small.
+
+A broadcast copies a table to every executor, so it is safe only with a size
+bound. :func:`checked_broadcast` counts at most ``max_rows + 1`` rows of a
+dimension (a cheap job over small inputs) and hints a broadcast only under the
+bound; above it the join stays a shuffle join, which adaptive execution may
+still turn into a broadcast from measured sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables at or below this many rows are broadcast.
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` if ``df`` has at most ``max_rows`` rows, else ``df``."""
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
