@@ -164,12 +164,17 @@ def generator_catalogue(src, cfg: RunConfig) -> DataFrame:
 
 
 def join_catalogue(src) -> DataFrame:
-    """All generators' distinct mappings, active or not, with the location directory."""
+    """All generators' distinct mappings, active or not, with the location
+    directory; names are left exactly as stored."""
     maps = src.gen_frcstr_loc_map.select("gen_id", "frcstr_id", "loc_id").distinct()
     gens = src.wind_generator.select("gen_id", "gen_name", "capacity")
+    named = named_locations(src.gen_frcstr_loc_map, src.spf_frcstr_loc_station_map, src.weather_locations)
+    directory = named.join(
+        _stations_with_details(src.spf_frcstr_loc_station_map, src.vweath_dict), "loc_id", "left"
+    )
     return (
         maps.join(gens, "gen_id")
-        .join(_directory_of(src), "loc_id")
+        .join(directory, "loc_id")
         .select("gen_id", "gen_name", "capacity", "frcstr_id", "loc_id", "loc_name", "station_id", "stname")
     )
 
