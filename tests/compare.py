@@ -28,30 +28,51 @@ def duck_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) + 0.0
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 
-def normalise(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
+def _sort_key(row):
+    # Values are tagged by kind so mixed kinds never compare; floats are rounded
+    # so that tiny differences keep the order.
+    def key(v):
+        if v is None:
+            return (0, 0)
+        if isinstance(v, bool):
+            return (1, int(v))
+        if isinstance(v, float):
+            return (2, round(v, 3))
+        if isinstance(v, int):
+            return (2, v)
+        if isinstance(v, str):
+            return (3, v)
+        return (4, v)
+
+    return tuple(key(v) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
 
 
 def assert_same_rows(spark_df, base_dir: str, sql: str, limit_report: int = 10):
+    """Multiset equality of the Spark rows and the DuckDB rows, floats within 1e-6."""
     cols, expected = duck_rows(base_dir, sql)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
-    got = normalise(tuple(r) for r in spark_df.collect())
-    want = normalise(expected)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} missing, e.g. {list(missing)[:limit_report]}; "
-        f"{sum(extra.values())} extra, e.g. {list(extra)[:limit_report]}"
+    got = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=_sort_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in expected), key=_sort_key)
+    if len(got) == len(want) and all(
+        len(g) == len(w) and all(_close(a, b) for a, b in zip(g, w)) for g, w in zip(got, want)
+    ):
+        return len(want)
+    g, w = Counter(got), Counter(want)
+    missing, extra = w - g, g - w
+    raise AssertionError(
+        f"{len(got)} rows vs {len(want)} expected; {sum(missing.values())} missing, e.g. "
+        f"{list(missing)[:limit_report]}; {sum(extra.values())} extra, e.g. {list(extra)[:limit_report]}"
     )
-    return sum(want.values())

@@ -273,3 +273,357 @@ SELECT gen_id, count(*) AS n,
             ELSE corr(ws, gen_mw) END AS r
 FROM final WHERE ws IS NOT NULL AND gen_mw IS NOT NULL GROUP BY gen_id
 """
+
+ACTIVE_GENERATORS = _WITH + """
+SELECT gen_id, gen_name, capacity, end_date FROM active
+"""
+
+METERED_GENERATORS = _WITH + """
+SELECT gen_id, gen_name FROM gens WHERE gen_id IN (SELECT gen_id FROM metered_ids)
+"""
+
+SELECT_ENTITIES = _WITH + """
+SELECT gen_id, gen_name, capacity FROM gens WHERE gen_id IN (SELECT gen_id FROM metered_ids)
+"""
+
+ALL_LOCATIONS = _WITH + """
+SELECT loc_id FROM used_locs
+"""
+
+NAMED_LOCATIONS = _WITH + """
+SELECT loc_id, loc_name FROM named
+"""
+
+LOCATION_STATIONS = _WITH + """
+SELECT l.loc_id, l.loc_name, s.station_id, s.stnum, s.stname, s.stcode
+FROM weather_locations l LEFT JOIN stations s ON s.loc_id = l.loc_id
+"""
+
+GENERATOR_STATIONS = _WITH + """
+SELECT m.gen_id, m.frcstr_id, m.loc_id, s.station_id
+FROM gen_frcstr_loc_map m LEFT JOIN stations s ON s.loc_id = m.loc_id
+"""
+
+GENERATOR_LOCATIONS = _WITH + """
+SELECT m.gen_id, m.frcstr_id, m.loc_id
+FROM gen_frcstr_loc_map m WHERE m.gen_id IN (SELECT gen_id FROM active_metered)
+"""
+
+DISTINCT_GENERATORS = _WITH + """
+SELECT DISTINCT g.gen_id, g.gen_name, g.gen_full_name, g.capacity, m.frcstr_id, m.loc_id
+FROM active_metered g JOIN gen_frcstr_loc_map m ON m.gen_id = g.gen_id
+"""
+
+JOIN_CATALOGUE = _WITH + """
+, raw_directory AS (
+  SELECT n.loc_id, n.loc_name, s.station_id, s.stname
+  FROM named n LEFT JOIN stations s ON s.loc_id = n.loc_id)
+SELECT m.gen_id, g.gen_name, g.capacity, m.frcstr_id, m.loc_id, d.loc_name, d.station_id, d.stname
+FROM (SELECT DISTINCT gen_id, frcstr_id, loc_id FROM gen_frcstr_loc_map) m
+JOIN gens g ON g.gen_id = m.gen_id
+JOIN raw_directory d ON d.loc_id = m.loc_id
+"""
+
+ROUTE_WIND_SOURCE = _WITH + """
+SELECT DISTINCT gl.gen_id, gl.frcstr_id, gl.loc_id, d.station_id,
+       CASE WHEN d.station_id IS NULL THEN 'forecast' ELSE 'observed' END AS source
+FROM (SELECT DISTINCT g.gen_id, m.frcstr_id, m.loc_id
+      FROM active_metered g JOIN gen_frcstr_loc_map m ON m.gen_id = g.gen_id) gl
+JOIN directory d ON d.loc_id = gl.loc_id
+"""
+
+ATTACH_GENERATOR = _WITH + """
+, cat AS (
+  SELECT DISTINCT g.gen_id, g.capacity FROM active_metered g
+  JOIN gen_frcstr_loc_map m ON m.gen_id = g.gen_id JOIN directory d ON d.loc_id = m.loc_id)
+SELECT r.gen_id, r.datetime, r.gen_mw, c.capacity, r.src_seq FROM meter r JOIN cat c ON c.gen_id = r.gen_id
+"""
+
+FORECAST_HORIZON = _WITH + """
+SELECT loc_id, datetime AS target_datetime, frcst_datetime, ws AS f_ws_mean, src_seq,
+       CAST(floor(epoch_us(datetime - frcst_datetime) / 60000000.0) AS INTEGER) AS lead_minutes
+FROM fc
+"""
+
+LATEST_FORECAST = _WITH + """
+SELECT loc_id, datetime AS target_datetime, frcst_datetime, ws AS f_ws_mean, src_seq,
+       count(*) OVER (PARTITION BY loc_id, datetime, frcst_datetime) AS n_tied
+FROM fc_latest
+"""
+
+KEEP_LAST_READING = _WITH + """
+SELECT gen_id, datetime, gen_mw, src_seq, n_rows FROM (
+  SELECT *, count(*) OVER (PARTITION BY gen_id, datetime) AS n_rows FROM meter)
+QUALIFY row_number() OVER (PARTITION BY gen_id, datetime ORDER BY src_seq DESC) = 1
+"""
+
+NUMBER_READINGS = _WITH + """
+SELECT gen_id, datetime, gen_mw, row_number() OVER (PARTITION BY gen_id ORDER BY datetime) AS rn
+FROM meter_last
+"""
+
+OUTPUT_CHANGE = _WITH + """
+SELECT gen_id, datetime, gen_mw,
+       abs(gen_mw - lag(gen_mw) OVER (PARTITION BY gen_id ORDER BY datetime)) AS delta
+FROM meter_last
+"""
+
+ORDERED_SERIES = _WITH + """
+SELECT stnum, datetime, ws, row_number() OVER (PARTITION BY stnum ORDER BY datetime) AS pos
+FROM obs_last
+"""
+
+ORDERED_LOCATIONS = _WITH + """
+SELECT loc_id, loc_name, station_id,
+       rank() OVER (ORDER BY loc_name COLLATE "C" ASC NULLS LAST) AS pos
+FROM directory
+"""
+
+CONVERT_WIND_SPEED = """
+SELECT src_seq, CASE WHEN isnan(ws) THEN NULL ELSE ws * CAST(0.514444 AS DOUBLE) END AS ws_ms
+FROM vactweather
+"""
+
+DECODE_PACKED_TIMES = """
+SELECT src_seq, gdate, gtime,
+       CASE WHEN gtime BETWEEN 0 AND 2400 AND gtime % 100 <= 59
+            THEN try_strptime(CAST(gdate AS VARCHAR), '%Y%m%d')
+                 + to_hours(gtime // 100) + to_minutes(gtime % 100) END AS datetime
+FROM vactweather
+"""
+
+PARSE_TEXT_TIMES = _WITH + """
+SELECT g.src_seq, g.metered_datetime, t.datetime
+FROM gen_metered_data g JOIN meter_typed t USING (src_seq)
+"""
+
+CLAMP_OUTPUT = """
+SELECT src_seq,
+       CASE WHEN isnan(gen_mw) THEN NULL WHEN gen_mw <= 0 THEN 0.0 ELSE gen_mw END AS gen_mw_clamped
+FROM gen_metered_data
+"""
+
+HISTORY_CUTOFF = _WITH + """
+SELECT 'vactweather' AS table_name, count(*) FILTER (WHERE gdate >= 20110101) AS n_kept,
+       count(*) FILTER (WHERE gdate < 20110101) AS n_dropped FROM vactweather
+UNION ALL
+SELECT 'gen_metered_data', count(*) FILTER (WHERE datetime >= TIMESTAMP '2011-01-01'),
+       count(*) FILTER (WHERE datetime < TIMESTAMP '2011-01-01') FROM meter_typed
+UNION ALL
+SELECT 'baar_bidoffer_acceptance', count(*) FILTER (WHERE c.p >= TIMESTAMP '2011-01-01'),
+       count(*) FILTER (WHERE c.p < TIMESTAMP '2011-01-01')
+FROM baar_bidoffer_acceptance a JOIN cal c ON c.sett_date = a.sett_date AND c.sett_period = a.sett_period
+"""
+
+SETTLEMENT_TIMES = _WITH + """
+SELECT a.bmu_id, a.sett_date, a.sett_period, a.qab, c.p AS gmt_prd_dtm
+FROM baar_bidoffer_acceptance a JOIN cal c ON c.sett_date = a.sett_date AND c.sett_period = a.sett_period
+"""
+
+VALID_UNIT_ACCEPTANCES = _WITH + """
+SELECT a.bmu_id, c.p AS gmt_prd_dtm, a.qab, u.fuel_i, u.dt_from AS datetime_from, u.dt_to AS datetime_to
+FROM baar_bidoffer_acceptance a
+JOIN cal c ON c.sett_date = a.sett_date AND c.sett_period = a.sett_period
+JOIN units u ON u.bmu_id = a.bmu_id AND u.dt_from <= c.p AND c.p <= u.dt_to
+"""
+
+ACCEPTED_WIND_BIDS = """
+SELECT bmu_id, sett_date, sett_period, qab FROM baar_bidoffer_acceptance
+WHERE qab < 0 AND bmu_id IN (SELECT bmu_id FROM bm_units WHERE fuel_i = 'WIND')
+"""
+
+ELIGIBLE_UNITS = """
+SELECT DISTINCT bmu_id FROM bm_units WHERE fuel_i = 'WIND'
+"""
+
+ELIGIBLE_CONSTRAINTS = _WITH + """
+SELECT bmu_id, sett_date, sett_period, cst_group, cvol, vwa_pb FROM vw_cst_bid_units
+WHERE bmu_id IN (SELECT bmu_id FROM eligible)
+"""
+
+SHIFT_PERIOD_END = _WITH + """
+SELECT v.bmu_id, v.sett_date, v.sett_period, c.p + INTERVAL 30 MINUTE AS period_end
+FROM vw_cst_bid_units v JOIN cal c ON c.sett_date = v.sett_date AND c.sett_period = v.sett_period
+"""
+
+UNITS_WITH_EXCLUSIONS = _WITH + """
+, a AS (SELECT bmu_id, count(*) AS n FROM acc GROUP BY 1),
+  c AS (SELECT bmu_id, count(*) AS n FROM cst GROUP BY 1)
+SELECT coalesce(a.bmu_id, c.bmu_id) AS bmu_id, coalesce(a.n, 0) AS n_acceptance,
+       coalesce(c.n, 0) AS n_constraint, coalesce(a.n, 0) > 0 AS has_acceptance
+FROM a FULL JOIN c ON a.bmu_id = c.bmu_id
+"""
+
+EXCLUDE_ACCEPTANCES = _WITH + """
+SELECT r.gen_id, r.datetime, r.gen_mw FROM meter_last r JOIN gens g ON g.gen_id = r.gen_id
+WHERE NOT EXISTS (SELECT 1 FROM acc WHERE acc.bmu_id = g.gen_name AND acc.datetime = r.datetime)
+"""
+
+EXCLUDE_CONSTRAINTS = _WITH + """
+SELECT r.gen_id, r.datetime, r.gen_mw FROM meter_last r JOIN gens g ON g.gen_id = r.gen_id
+WHERE NOT EXISTS (
+  SELECT 1 FROM cst WHERE cst.bmu_id = g.gen_name AND cst.datetime = r.datetime
+    AND cst.bmu_id IN (SELECT bmu_id FROM acc))
+"""
+
+CLEAN_NAMES = f"""
+SELECT 'station' AS kind, stnum AS id, regexp_replace(stname, {_EDGE_SPACE}, '', 'g') AS name,
+       regexp_replace(stcode, {_EDGE_SPACE}, '', 'g') AS code
+FROM vweath_dict
+UNION ALL
+SELECT 'generator', gen_id, regexp_replace(gen_full_name, {_EDGE_SPACE}, '', 'g'), NULL
+FROM wind_generator
+"""
+
+SCAN_SOURCE = """
+SELECT 'wind_generator' AS table_name, count(*) AS n_rows FROM wind_generator
+UNION ALL SELECT 'gen_frcstr_loc_map', count(*) FROM gen_frcstr_loc_map
+UNION ALL SELECT 'weather_locations', count(*) FROM weather_locations
+UNION ALL SELECT 'spf_frcstr_loc_station_map', count(*) FROM spf_frcstr_loc_station_map
+UNION ALL SELECT 'vweath_dict', count(*) FROM vweath_dict
+UNION ALL SELECT 'vactweather', count(*) FROM vactweather
+UNION ALL SELECT 'weather_frcst_data', count(*) FROM weather_frcst_data
+UNION ALL SELECT 'gen_metered_data', count(*) FROM gen_metered_data
+UNION ALL SELECT 'general_date_times', count(*) FROM general_date_times
+UNION ALL SELECT 'bm_units', count(*) FROM bm_units
+UNION ALL SELECT 'baar_bidoffer_acceptance', count(*) FROM baar_bidoffer_acceptance
+UNION ALL SELECT 'vw_cst_bid_units', count(*) FROM vw_cst_bid_units
+"""
+
+SCAN_TYPED = """
+SELECT gen_id, metered_datetime, gen_mw, src_seq FROM gen_metered_data
+"""
+
+PROJECT_SERIES = _WITH + """
+SELECT 'station' AS source, stnum AS source_id, datetime, ws, src_seq FROM obs WHERE datetime IS NOT NULL
+UNION ALL
+SELECT 'location', loc_id, datetime, ws, src_seq FROM fc_latest
+"""
+
+DUPLICATE_READINGS = _WITH + """
+SELECT gen_id, datetime, count(*) AS n_rows,
+       count(DISTINCT gen_mw) + max(CASE WHEN gen_mw IS NULL THEN 1 ELSE 0 END) AS n_values,
+       arg_max_null(gen_mw, src_seq) AS kept_gen_mw
+FROM meter GROUP BY gen_id, datetime HAVING count(*) >= 2
+"""
+
+STUCK_METER_RUNS = _WITH + """
+, s AS (
+  SELECT gen_id, datetime, gen_mw,
+         CASE WHEN gen_mw = lag(gen_mw) OVER w THEN 0 ELSE 1 END AS start
+  FROM meter_last WINDOW w AS (PARTITION BY gen_id ORDER BY datetime)),
+  r AS (SELECT *, sum(start) OVER (PARTITION BY gen_id ORDER BY datetime) AS run FROM s)
+SELECT r.gen_id, min(datetime) AS run_start, max(datetime) AS run_end, count(*) AS n_rows,
+       any_value(gen_mw) AS gen_mw, any_value(gen_mw) = any_value(g.capacity) AS at_capacity
+FROM r LEFT JOIN gens g ON g.gen_id = r.gen_id
+WHERE gen_mw IS NOT NULL GROUP BY r.gen_id, run HAVING count(*) >= 2
+"""
+
+GENERATOR_UNIT_LINKS = f"""
+WITH norm AS (
+  SELECT DISTINCT upper(regexp_replace(bmu_id, {_EDGE_SPACE}, '', 'g')) AS k FROM bm_units),
+exact AS (SELECT bmu_id, count(*) AS n FROM bm_units GROUP BY 1)
+SELECT g.gen_id, g.gen_name,
+       CASE WHEN e.n IS NOT NULL THEN 'exact'
+            WHEN upper(regexp_replace(g.gen_name, {_EDGE_SPACE}, '', 'g')) IN (SELECT k FROM norm) THEN 'near'
+            ELSE 'missing' END AS link,
+       coalesce(e.n, 0) AS n_versions
+FROM wind_generator g LEFT JOIN exact e ON e.bmu_id = g.gen_name
+"""
+
+MAPPING_CONFLICTS = _WITH + """
+, cm AS (
+  SELECT DISTINCT gl.gen_id, gl.frcstr_id, gl.loc_id, d.station_id
+  FROM (SELECT g.gen_id, m.frcstr_id, m.loc_id FROM active_metered g
+        JOIN gen_frcstr_loc_map m ON m.gen_id = g.gen_id) gl
+  JOIN directory d ON d.loc_id = gl.loc_id),
+  n AS (SELECT gen_id, count(*) AS n_mappings FROM cm GROUP BY 1 HAVING count(*) >= 2),
+  w AS (SELECT gen_id, count(*) AS n_with_data FROM pair_counts GROUP BY 1)
+SELECT n.gen_id, n.n_mappings, coalesce(w.n_with_data, 0) AS n_with_data
+FROM n LEFT JOIN w ON w.gen_id = n.gen_id
+"""
+
+CALENDAR_CHECK = """
+SELECT sett_date, count(*) AS n_periods, timezone('UTC', min(gmt_prd_dtm)) AS first_start,
+       timezone('UTC', max(gmt_prd_dtm)) AS last_start,
+       count(DISTINCT sett_period) = count(*) AND min(sett_period) = 1 AND max(sett_period) = count(*)
+       AND min(epoch_us(gmt_prd_dtm) - CAST(sett_period - 1 AS BIGINT) * 1800000000)
+         = max(epoch_us(gmt_prd_dtm) - CAST(sett_period - 1 AS BIGINT) * 1800000000) AS contiguous
+FROM general_date_times GROUP BY sett_date
+"""
+
+STATION_GAPS = _WITH + """
+, s AS (SELECT stnum, lag(datetime) OVER (PARTITION BY stnum ORDER BY datetime) AS gap_start,
+               datetime AS gap_end FROM obs_last)
+SELECT stnum, gap_start, gap_end,
+       CAST(floor(epoch_us(gap_end - gap_start) / 60000000.0) AS BIGINT) AS gap_minutes
+FROM s WHERE gap_start IS NOT NULL AND gap_end - gap_start > INTERVAL 1 HOUR
+"""
+
+FORECAST_REVISIONS = """
+SELECT loc_id, timezone('UTC', target_datetime) AS target_datetime,
+       count(DISTINCT frcst_datetime) AS n_issues, count(*) AS n_rows,
+       timezone('UTC', max(frcst_datetime)) AS latest_issue,
+       min(CASE WHEN isnan(f_ws_mean) THEN NULL ELSE f_ws_mean END) AS min_ws,
+       max(CASE WHEN isnan(f_ws_mean) THEN NULL ELSE f_ws_mean END) AS max_ws
+FROM weather_frcst_data GROUP BY loc_id, target_datetime
+"""
+
+FORECAST_ERROR_BY_LEAD = _WITH + """
+, f AS (
+  SELECT loc_id, timezone('UTC', target_datetime) AS t, timezone('UTC', frcst_datetime) AS i,
+         CASE WHEN isnan(f_ws_mean) THEN NULL ELSE f_ws_mean END AS ws
+  FROM weather_frcst_data WHERE target_datetime >= frcst_datetime
+  QUALIFY row_number() OVER (PARTITION BY loc_id, target_datetime, frcst_datetime ORDER BY src_seq DESC) = 1),
+  m AS (SELECT DISTINCT loc_id, station_id FROM spf_frcstr_loc_station_map WHERE station_id IS NOT NULL),
+  p AS (
+  SELECT CAST(floor(epoch_us(f.t - f.i) / 3600000000.0) AS INTEGER) AS lead_hour, f.ws - o.ws AS e
+  FROM f JOIN m ON m.loc_id = f.loc_id JOIN obs_last o ON o.stnum = m.station_id AND o.datetime = f.t
+  WHERE f.ws IS NOT NULL AND o.ws IS NOT NULL)
+SELECT lead_hour, count(*) AS n, avg(abs(e)) AS mae, avg(e) AS bias FROM p GROUP BY lead_hour
+"""
+
+QUARANTINE_BAD_ROWS = _WITH + """
+SELECT g.src_seq, g.gen_id, g.metered_datetime, g.gen_mw,
+       CASE WHEN t.datetime IS NULL THEN 'bad_time' ELSE 'unknown_generator' END AS reason
+FROM gen_metered_data g JOIN meter_typed t USING (src_seq)
+WHERE t.datetime IS NULL OR g.gen_id NOT IN (SELECT gen_id FROM wind_generator)
+"""
+
+SOURCE_VALIDATION = _WITH + """
+SELECT 'meter_time_unparseable' AS "check", count(*) FILTER (WHERE datetime IS NULL) AS n_bad FROM meter_typed
+UNION ALL SELECT 'meter_value_missing', count(*) FILTER (WHERE gen_mw IS NULL OR isnan(gen_mw)) FROM gen_metered_data
+UNION ALL SELECT 'meter_value_negative', count(*) FILTER (WHERE gen_mw < 0) FROM gen_metered_data
+UNION ALL SELECT 'obs_time_invalid', count(*) FILTER (WHERE datetime IS NULL) FROM (
+  SELECT CASE WHEN gtime BETWEEN 0 AND 2400 AND gtime % 100 <= 59
+              THEN try_strptime(CAST(gdate AS VARCHAR), '%Y%m%d') END AS datetime FROM vactweather)
+UNION ALL SELECT 'obs_speed_missing', count(*) FILTER (WHERE ws IS NULL OR isnan(ws)) FROM vactweather
+UNION ALL SELECT 'forecast_speed_missing', count(*) FILTER (WHERE f_ws_mean IS NULL OR isnan(f_ws_mean))
+  FROM weather_frcst_data
+UNION ALL SELECT 'map_location_unknown', count(*) FROM gen_frcstr_loc_map
+  WHERE loc_id NOT IN (SELECT loc_id FROM weather_locations)
+UNION ALL SELECT 'station_unknown', count(*) FROM spf_frcstr_loc_station_map
+  WHERE station_id IS NOT NULL AND station_id NOT IN (SELECT stnum FROM vweath_dict)
+UNION ALL SELECT 'period_unknown', count(*) FROM (
+  SELECT sett_date, sett_period FROM baar_bidoffer_acceptance
+  UNION ALL SELECT sett_date, sett_period FROM vw_cst_bid_units) x
+  WHERE NOT EXISTS (SELECT 1 FROM cal WHERE cal.sett_date = x.sett_date AND cal.sett_period = x.sett_period)
+UNION ALL SELECT 'unit_unknown', count(*) FROM baar_bidoffer_acceptance
+  WHERE bmu_id NOT IN (SELECT bmu_id FROM bm_units)
+UNION ALL SELECT 'generator_unit_unknown', count(*) FROM wind_generator
+  WHERE gen_name IS NULL OR gen_name NOT IN (SELECT bmu_id FROM bm_units)
+"""
+
+UNIT_VERSION_OVERLAPS = """
+WITH u AS (
+  SELECT bmu_id, timezone('UTC', datetime_from) AS f, timezone('UTC', datetime_to) AS t,
+         row_number() OVER (ORDER BY bmu_id, datetime_from, datetime_to NULLS LAST, ngc_bmu_id, fuel_i) AS rid
+  FROM bm_units)
+SELECT a.bmu_id,
+       CASE WHEN (a.f, a.t IS NULL, a.t) <= (b.f, b.t IS NULL, b.t) THEN a.f ELSE b.f END AS from_a,
+       CASE WHEN (a.f, a.t IS NULL, a.t) <= (b.f, b.t IS NULL, b.t) THEN a.t ELSE b.t END AS to_a,
+       CASE WHEN (a.f, a.t IS NULL, a.t) <= (b.f, b.t IS NULL, b.t) THEN b.f ELSE a.f END AS from_b,
+       CASE WHEN (a.f, a.t IS NULL, a.t) <= (b.f, b.t IS NULL, b.t) THEN b.t ELSE a.t END AS to_b
+FROM u a JOIN u b ON a.bmu_id = b.bmu_id AND a.rid < b.rid
+WHERE a.f <= coalesce(b.t, TIMESTAMP '9999-12-31') AND b.f <= coalesce(a.t, TIMESTAMP '9999-12-31')
+"""
