@@ -28,7 +28,6 @@ from .catalogue import MAPPING_KEY, history_mappings
 from .curtailment import acceptance_periods, constraint_periods, gated_constraints
 from .sequence import sequence_context
 from .series import forecast_last, meter_last, observed_last, project_series
-from .sizing import checked_broadcast
 
 
 def wind_last(src, cfg: RunConfig) -> DataFrame:
@@ -57,14 +56,15 @@ def align_pairs(mappings: DataFrame, meter: DataFrame, wind: DataFrame) -> DataF
     """Pairs of de-duplicated wind and output per mapping on equal time.
 
     ``mappings`` has one row per (gen_id, mapping) with any extra columns
-    (name, capacity); it is fleet-sized and broadcast behind a size check.
+    (name, capacity); it is fleet-sized, and adaptive execution broadcasts it
+    when its measured size is under the broadcast threshold.
     Meter rows are tagged with their generator's mappings first (a narrow
     step, at most a few copies per reading), then joined to the wind series
     on (source, source_id, datetime), so both sides shuffle on entity and time,
     never on time alone.
     """
     tagged = meter.select("gen_id", "datetime", "gen_mw").join(
-        checked_broadcast(tag_source(mappings)), "gen_id"
+        tag_source(mappings), "gen_id"
     )
     return tagged.join(
         wind.select("source", "source_id", "datetime", "ws"), ["source", "source_id", "datetime"]
@@ -91,7 +91,7 @@ def choose_mappings(pair_counts: DataFrame) -> DataFrame:
 
 def keep_chosen(aligned: DataFrame, chosen: DataFrame) -> DataFrame:
     """Aligned rows of each generator's chosen mapping (NULL station ids match NULL)."""
-    ch = checked_broadcast(chosen.select(*[F.col(c).alias(f"_c_{c}") for c in ("gen_id", *MAPPING_KEY)]))
+    ch = chosen.select(*[F.col(c).alias(f"_c_{c}") for c in ("gen_id", *MAPPING_KEY)])
     cond = [aligned["gen_id"] == ch["_c_gen_id"]] + [
         aligned[c].eqNullSafe(ch[f"_c_{c}"]) for c in MAPPING_KEY
     ]

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..config import RunConfig
 from ..functions import shift_minutes
-from .sizing import checked_broadcast
 
 PERIOD_KEY = ["sett_date", "sett_period"]
 
@@ -22,12 +21,10 @@ PERIOD_KEY = ["sett_date", "sett_period"]
 def settlement_calendar(general_date_times: DataFrame) -> DataFrame:
     """The calendar, one row per settlement period (repeated rows are copies).
 
-    Its size follows the time span (48 rows a day), not the fleet, so it is
-    broadcast behind a row-count check.
+    Its size follows the time span (48 rows a day), not the fleet; adaptive
+    execution broadcasts it once its measured size is under the threshold.
     """
-    return checked_broadcast(
-        general_date_times.select(*PERIOD_KEY, "gmt_prd_dtm").dropDuplicates(PERIOD_KEY)
-    )
+    return general_date_times.select(*PERIOD_KEY, "gmt_prd_dtm").dropDuplicates(PERIOD_KEY)
 
 
 def settlement_times(baar_bidoffer_acceptance: DataFrame, general_date_times: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ from ..operators import curtailment as cur
 from ..operators import series as ser
 from ..operators.cleaning import align_pairs, build_history, history_rows, mapping_pair_counts, wind_last
 from ..operators.sequence import sequence_context
-from ..operators.sizing import checked_broadcast
 from ..sources import read_parquet_sources
 
 # Wind-speed bin width of the power-curve reports, m/s.
@@ -109,7 +108,7 @@ def quarantine_bad_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     record. Rows before the history start are not bad.
     """
     src = read_parquet_sources(spark, base_dir)
-    gens = checked_broadcast(src.wind_generator.select("gen_id").withColumn("_known", F.lit(True)))
+    gens = src.wind_generator.select("gen_id").withColumn("_known", F.lit(True))
     rows = src.gen_metered_data.join(gens, "gen_id", "left")
     reason = F.when(parse_meter_time("metered_datetime").isNull(), "bad_time").when(
         F.col("_known").isNull(), "unknown_generator"
@@ -151,7 +150,7 @@ def stuck_meter_runs(spark: SparkSession, base_dir: str, cfg: RunConfig | None =
         F.count(F.lit(1)).alias("n_rows"),
         F.max("gen_mw").alias("gen_mw"),
     )
-    caps = checked_broadcast(src.wind_generator.select("gen_id", "capacity"))
+    caps = src.wind_generator.select("gen_id", "capacity")
     return (
         grouped.filter(F.col("n_rows") >= 2)
         .join(caps, "gen_id", "left")
@@ -309,7 +308,7 @@ def forecast_error_by_lead(spark: SparkSession, base_dir: str, cfg: RunConfig |
         ["loc_id", "target_datetime", "frcst_datetime"],
         ["f_ws_mean"],
     )
-    stations = checked_broadcast(
+    stations = (
         src.spf_frcstr_loc_station_map.filter(F.col("station_id").isNotNull())
         .select("loc_id", F.col("station_id").alias("stnum"))
         .distinct()
@@ -403,7 +402,7 @@ def power_curve_anomalies(
         F.col("ws").isNotNull() & F.col("gen_mw").isNotNull() & F.col("capacity").isNotNull()
     ).withColumn("bin", speed_bin())
     medians = h.groupBy("gen_id", "bin").agg(F.median("gen_mw").alias("median_mw"))
-    joined = h.join(checked_broadcast(medians), ["gen_id", "bin"])
+    joined = h.join(medians, ["gen_id", "bin"])
     far = F.abs(F.col("gen_mw") - F.col("median_mw")) > F.lit(float(threshold)) * F.col("capacity")
     return joined.filter(far).select("gen_id", "datetime", "ws", "gen_mw", "median_mw")
 
@@ -441,7 +440,7 @@ def power_curve_sigma_clip(
         )
         keep = F.abs(F.col("gen_mw") - F.col("_mean")) <= F.lit(float(n_sigma)) * F.col("_sd")
         kept = (
-            rows.join(checked_broadcast(stats), ["gen_id", "bin"])
+            rows.join(stats, ["gen_id", "bin"])
             .filter(keep | (F.col("_sd") == 0))
             .select(*rows.columns)
             .checkpoint()

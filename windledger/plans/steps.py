@@ -270,7 +270,7 @@ def attach_generator(spark: SparkSession, base_dir: str, cfg: RunConfig | None =
     cfg, src = _cfg(cfg), _src(spark, base_dir)
     gens = cat.generator_catalogue(src, cfg).select("gen_id", "capacity").distinct()
     meter = ser.metered_output(src.gen_metered_data, cfg)
-    return meter.join(F.broadcast(gens), "gen_id").select("gen_id", "datetime", "gen_mw", "capacity", "src_seq")
+    return meter.join(gens, "gen_id").select("gen_id", "datetime", "gen_mw", "capacity", "src_seq")
 
 
 def _meter_series(src, cfg: RunConfig) -> DataFrame:
