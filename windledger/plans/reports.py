@@ -47,10 +47,14 @@ def speed_bin(ws: str = "ws", width: float = BIN_WIDTH) -> F.Column:
 def source_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows failing each basic validity check of the raw extracts.
 
-    Run before a history is written: :func:`assert_sources_valid` turns
-    chosen checks into a failure.
+    Publishing a snapshot runs these checks first, warning on failures and
+    stopping on chosen ones (see :func:`windledger.plans.publish.check_sources`).
     """
-    src = read_parquet_sources(spark, base_dir)
+    return source_checks(read_parquet_sources(spark, base_dir))
+
+
+def source_checks(src) -> DataFrame:
+    """(check, n_bad) over the given sources."""
     cal = src.general_date_times.select("sett_date", "sett_period").distinct()
     meter = src.gen_metered_data.agg(
         F.count(F.when(parse_meter_time("metered_datetime").isNull(), 1)).alias("meter_time_unparseable"),
@@ -93,21 +97,17 @@ def source_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-def assert_sources_valid(report: DataFrame, fail_on: tuple[str, ...] = ("period_unknown",)) -> None:
-    """Raise if any check in ``fail_on`` has failing rows (one small collect of the report)."""
-    bad = {r["check"]: r["n_bad"] for r in report.filter(F.col("n_bad") > 0).collect()}
-    failing = {k: v for k, v in bad.items() if k in fail_on}
-    if failing:
-        raise ValueError(f"source checks failed: {failing}")
-
-
 def quarantine_bad_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Meter rows that cannot be used, with a reason; the rest flow on unchanged.
 
     bad_time: NULL or unparseable time text; unknown_generator: no generator
     record. Rows before the history start are not bad.
     """
-    src = read_parquet_sources(spark, base_dir)
+    return quarantine(read_parquet_sources(spark, base_dir))
+
+
+def quarantine(src) -> DataFrame:
+    """The unusable meter rows of ``src`` with their reason."""
     gens = src.wind_generator.select("gen_id").withColumn("_known", F.lit(True))
     rows = src.gen_metered_data.join(gens, "gen_id", "left")
     reason = F.when(parse_meter_time("metered_datetime").isNull(), "bad_time").when(

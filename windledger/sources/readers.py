@@ -77,9 +77,46 @@ def read_parquet_table(spark: SparkSession, base_dir: str, name: str) -> DataFra
 def read_parquet_sources(spark: SparkSession, base_dir: str) -> Sources:
     """All twelve relations from a folder of Parquet extracts."""
     prepare_session(spark)
+    size_shuffles(spark, os.path.join(base_dir, "gen_metered_data.parquet"))
     return Sources(**{name: read_parquet_table(spark, base_dir, name) for name in SOURCE_TABLES})
 
 
+# Target bytes per shuffle partition, and the assumed growth of Parquet bytes
+# once decoded into rows for a shuffle.
+SHUFFLE_PARTITION_BYTES = 128 * 1024 * 1024
+DECODED_GROWTH = 4
+MAX_SHUFFLE_PARTITIONS = 200_000
+_SIZED_FOR = "spark.windledger.shuffle.sizedFor"
+_INITIAL = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
+def size_shuffles(spark: SparkSession, largest_input: str) -> int | None:
+    """Start adaptive shuffles with enough partitions for the largest input.
+
+    ``spark.sql.shuffle.partitions`` is fixed per session, while the history
+    at full scale is many terabytes; adaptive execution can only merge small
+    partitions, not split large ones. So the initial partition count is set
+    from the input's file sizes (a listing job that reads no data), aiming at
+    about 128 MB per partition, and adaptive execution coalesces from there.
+    A value set by the caller is left alone.
+    """
+    conf = spark.conf
+    mine = conf.get(_SIZED_FOR, None)
+    if conf.get(_INITIAL, None) is not None and mine is None:
+        return None
+    if mine == largest_input:
+        return int(conf.get(_INITIAL))
+    files = spark.read.format("binaryFile").load(largest_input).select("length")
+    total = files.agg(F.sum("length")).first()[0] or 0
+    base = int(conf.get("spark.sql.shuffle.partitions"))
+    wanted = -(-int(total) * DECODED_GROWTH // SHUFFLE_PARTITION_BYTES)
+    n = max(base, min(MAX_SHUFFLE_PARTITIONS, wanted))
+    conf.set(_INITIAL, str(n))
+    conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(SHUFFLE_PARTITION_BYTES))
+    conf.set(_SIZED_FOR, largest_input)
+    return n
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
