@@ -58,14 +58,13 @@ def align_pairs(mappings: DataFrame, meter: DataFrame, wind: DataFrame) -> DataF
     ``mappings`` has one row per (gen_id, mapping) with any extra columns
     (name, capacity); it is fleet-sized, and adaptive execution broadcasts it
     when its measured size is under the broadcast threshold.
-    Meter rows are tagged with their generator's mappings first (a narrow
-    step, at most a few copies per reading), then joined to the wind series
+    Meter rows (gen_id, datetime, gen_mw and any flags) are tagged with their
+    generator's mappings first (a narrow step, at most a few copies per
+    reading), then joined to the wind series
     on (source, source_id, datetime), so both sides shuffle on entity and time,
     never on time alone.
     """
-    tagged = meter.select("gen_id", "datetime", "gen_mw").join(
-        tag_source(mappings), "gen_id"
-    )
+    tagged = meter.drop("src_seq").join(tag_source(mappings), "gen_id")
     return tagged.join(
         wind.select("source", "source_id", "datetime", "ws"), ["source", "source_id", "datetime"]
     ).drop("source", "source_id")
@@ -155,6 +154,26 @@ class HistoryStages:
     constraints: DataFrame
 
 
+def curtailment_flags(src, acceptances: DataFrame, gated_cst: DataFrame) -> DataFrame:
+    """(gen_id, datetime, in_acceptance, in_constraint) for readings in curtailed periods.
+
+    Periods name a unit; the unit is the generator's ``gen_name`` (exact
+    text), so the fleet-sized generator table maps them to generator ids.
+    """
+    names = src.wind_generator.select("gen_id", F.col("gen_name").alias("bmu_id"))
+    acc = acceptances.select("bmu_id", "datetime").distinct().withColumn("_k", F.lit("a"))
+    cst = gated_cst.select("bmu_id", "datetime").distinct().withColumn("_k", F.lit("c"))
+    return (
+        acc.unionByName(cst)
+        .join(names, "bmu_id")
+        .groupBy("gen_id", "datetime")
+        .agg(
+            F.max(F.col("_k") == "a").alias("in_acceptance"),
+            F.max(F.col("_k") == "c").alias("in_constraint"),
+        )
+    )
+
+
 def build_history(
     src,
     cfg: RunConfig,
@@ -167,20 +186,29 @@ def build_history(
     ``meter`` overrides the de-duplicated meter series (gen_id, datetime,
     gen_mw), e.g. a stored, incrementally maintained one; ``mappings``
     restricts or replaces the weather mappings (e.g. to some generators).
+
+    Curtailment must be judged after the stuck-meter test, which looks at the
+    previous reading before any removal. Rather than anti-joining the cleaned
+    series (a second shuffle of it by unit and time), each de-duplicated
+    reading is tagged with its curtailment flags while it is still
+    partitioned by (gen_id, datetime), and the flags ride along until the
+    removals at the end.
     """
     maps = mappings if mappings is not None else history_mappings(src, cfg, legacy_lookup)
     meter = meter if meter is not None else meter_last(src.gen_metered_data, cfg)
-    aligned = align_pairs(maps, meter, wind_last(src, cfg))
+    acc = acceptance_periods(src.baar_bidoffer_acceptance, src.bm_units, src.general_date_times, cfg)
+    cst = constraint_periods(src.vw_cst_bid_units, src.bm_units, src.general_date_times, cfg)
+    flags = curtailment_flags(src, acc, gated_constraints(acc, cst, cfg))
+    flagged = meter.select("gen_id", "datetime", "gen_mw").join(flags, ["gen_id", "datetime"], "left")
+    aligned = align_pairs(maps, flagged, wind_last(src, cfg))
     counts = mapping_pair_counts(aligned)
     chosen = choose_mappings(counts)
     series = keep_chosen(aligned, chosen).select(
-        "gen_id", "datetime", "ws", "gen_mw", "capacity", "gen_name"
+        "gen_id", "datetime", "ws", "gen_mw", "capacity", "gen_name", "in_acceptance", "in_constraint"
     )
     flat = drop_flatlines(series)
-    acc = acceptance_periods(src.baar_bidoffer_acceptance, src.bm_units, src.general_date_times, cfg)
-    cst = constraint_periods(src.vw_cst_bid_units, src.bm_units, src.general_date_times, cfg)
-    after_acc = remove_periods(flat, acc)
-    final = remove_periods(after_acc, gated_constraints(acc, cst, cfg))
+    after_acc = flat.filter(F.col("in_acceptance").isNull() | ~F.col("in_acceptance"))
+    final = after_acc.filter(F.col("in_constraint").isNull() | ~F.col("in_constraint"))
     return HistoryStages(maps, aligned, counts, chosen, series, flat, after_acc, final, acc, cst)
 
 
