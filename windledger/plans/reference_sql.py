@@ -627,3 +627,12 @@ SELECT a.bmu_id,
 FROM u a JOIN u b ON a.bmu_id = b.bmu_id AND a.rid < b.rid
 WHERE a.f <= coalesce(b.t, TIMESTAMP '9999-12-31') AND b.f <= coalesce(a.t, TIMESTAMP '9999-12-31')
 """
+
+MONTHLY_CLEAN_YIELD = _WITH + """
+, d AS (SELECT gen_id, strftime(datetime, '%Y-%m') AS month, count(*) AS n_readings
+        FROM meter_last GROUP BY ALL),
+  c AS (SELECT gen_id, strftime(datetime, '%Y-%m') AS month, count(*) AS n FROM final GROUP BY ALL)
+SELECT d.gen_id, d.month, d.n_readings, coalesce(c.n, 0) AS n_clean,
+       coalesce(c.n, 0) / d.n_readings AS clean_share
+FROM d LEFT JOIN c ON c.gen_id = d.gen_id AND c.month = d.month
+"""

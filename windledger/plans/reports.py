@@ -470,3 +470,59 @@ def power_curve_model(spark: SparkSession, base_dir: str, cfg: RunConfig | None
         F.max("capacity").alias("capacity"),
     )
     return fit_logistic_curves(bins)
+
+
+def monthly_clean_yield(spark: SparkSession, base_dir: str, cfg: RunConfig | None = None) -> DataFrame:
+    """Per generator and month: de-duplicated readings, clean rows, and the share kept.
+
+    A falling share points at feed outages, stuck meters or heavy curtailment
+    in that month; the stage counts say which.
+    """
+    cfg = _cfg(cfg)
+    src = read_parquet_sources(spark, base_dir)
+    st = build_history(src, cfg)
+    month = month_label("datetime").alias("month")
+    dedup = ser.meter_last(src.gen_metered_data, cfg).groupBy("gen_id", month).agg(
+        F.count(F.lit(1)).alias("n_readings")
+    )
+    clean = st.final.groupBy("gen_id", month).agg(F.count(F.lit(1)).alias("n_clean"))
+    joined = dedup.join(clean, ["gen_id", "month"], "left")
+    n_clean = F.coalesce(F.col("n_clean"), F.lit(0)).cast("long")
+    return joined.select(
+        "gen_id", "month", "n_readings", n_clean.alias("n_clean"),
+        (n_clean / F.col("n_readings")).alias("clean_share"),
+    )
+
+
+def curtailed_energy_estimate(spark: SparkSession, base_dir: str, cfg: RunConfig | None = None) -> DataFrame:
+    """Energy lost to curtailment per generator and month, from its fitted power curve.
+
+    Curtailed readings are those that pass the stuck-meter test but fall in an
+    accepted-bid or (gated) constraint period. The output the wind could have
+    given is the generator's logistic curve at the reading's wind speed; the
+    loss is the shortfall below it over the half-hour, never negative.
+    """
+    from ..operators.curve import fit_logistic_curves
+
+    cfg = _cfg(cfg)
+    src = read_parquet_sources(spark, base_dir)
+    st = build_history(src, cfg)
+    clean = st.final.filter(F.col("ws").isNotNull() & F.col("gen_mw").isNotNull())
+    bins = clean.groupBy("gen_id", speed_bin().alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("ws").alias("mean_ws"),
+        F.median("gen_mw").alias("median_mw"),
+        F.max("capacity").alias("capacity"),
+    )
+    curves = fit_logistic_curves(bins).filter(F.col("k").isNotNull()).select("gen_id", "v0", "k")
+    curtailed = st.flat.filter(
+        F.coalesce(F.col("in_acceptance"), F.lit(False)) | F.coalesce(F.col("in_constraint"), F.lit(False))
+    ).filter(F.col("ws").isNotNull() & F.col("gen_mw").isNotNull())
+    possible = F.col("capacity") / (1 + F.exp(-F.col("k") * (F.col("ws") - F.col("v0"))))
+    shortfall = F.greatest(possible - F.col("gen_mw"), F.lit(0.0)) * F.lit(0.5)
+    rows = curtailed.join(curves, "gen_id").withColumn("_lost", shortfall)
+    return rows.groupBy("gen_id", month_label("datetime").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_curtailed"),
+        F.sum(F.col("gen_mw") * F.lit(0.5)).alias("metered_mwh"),
+        F.sum("_lost").alias("lost_mwh"),
+    )
