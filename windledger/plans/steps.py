@@ -349,6 +349,7 @@ def constraint_periods(spark: SparkSession, base_dir: str, cfg: RunConfig | None
 
 
 def units_with_exclusions(spark: SparkSession, base_dir: str, cfg: RunConfig | None = None) -> DataFrame:
+    cfg = _cfg(cfg)
     return cur.units_with_exclusions(
         acceptance_periods(spark, base_dir, cfg), constraint_periods(spark, base_dir, cfg)
     )

@@ -204,8 +204,9 @@ def start_clean_history(
 ) -> StreamingQuery:
     """Keep a clean-history snapshot current while meter rows arrive.
 
-    Each batch appends its raw rows to the meter log, then rebuilds only the
-    generators it touched, from the whole log and the static tables, and
+    Each batch appends its raw rows to the meter log (partitioned by
+    generator), then rebuilds only the generators it touched, from their whole
+    log and the static tables, and
     commits them as a backfill layer (see
     :class:`~windledger.sinks.snapshots.SnapshotStore`). Late and re-sent
     readings thus win by src_seq and the stuck-meter test is judged again
@@ -219,8 +220,15 @@ def start_clean_history(
     date = cfg.snapshot_date
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.dropDuplicates(["src_seq"]).write.mode("append").parquet(meter_log_dir)
-        log = batch.sparkSession.read.schema(meter_schema).parquet(meter_log_dir).dropDuplicates(["src_seq"])
+        # The log is partitioned by generator, so rebuilding the touched
+        # generators reads only their folders.
+        batch.dropDuplicates(["src_seq"]).write.mode("append").partitionBy("gen_id").parquet(meter_log_dir)
+        log = (
+            batch.sparkSession.read.schema(meter_schema)
+            .option("basePath", meter_log_dir)
+            .parquet(meter_log_dir)
+            .dropDuplicates(["src_seq"])
+        )
         src = static.with_tables(gen_metered_data=log)
         if store.latest_commit(date) is None:
             history, status = history_and_status(src, cfg)
