@@ -154,3 +154,65 @@ def test_single_generator_equals_its_fleet_rows(spark, data_root):
     gen = fleet.groupBy("gen_id").count().orderBy(F.desc("count")).first()["gen_id"]
     one = single_generator_history(spark, base, gen, CFG)
     assert _rows(one) == _rows(fleet.filter(F.col("gen_id") == gen))
+
+
+def test_station_with_gaps_never_falls_back_to_forecasts(spark):
+    # Generator 1's station has no observation at 03:00, although its location has a forecast then.
+    fc = [(100, ts("2011-01-05 03:00:00"), ts("2011-01-05 01:00:00"), 9.0, 50)]
+    meter = [(1, "2011-01-05 03:00:00", 2.0, 1)]
+    src = _fleet(spark, weather_frcst_data=fc, gen_metered_data=meter, baar_bidoffer_acceptance=[])
+    assert history_rows(build_history(src, CFG)).count() == 0
+
+
+def test_horizon_applies_before_the_latest_issue(spark):
+    # The latest issue has lead 0 and the next has lead exactly 6 hours: both unusable,
+    # so the earlier issue with lead 3 hours wins.
+    fc = [
+        (200, ts("2011-01-05 06:00:00"), ts("2011-01-05 06:00:00"), 1.0, 1),
+        (200, ts("2011-01-05 06:00:00"), ts("2011-01-05 00:00:00"), 2.0, 2),
+        (200, ts("2011-01-05 06:00:00"), ts("2011-01-05 03:00:00"), 3.0, 3),
+        (200, ts("2011-01-05 06:00:00"), ts("2011-01-05 03:00:00"), 4.0, 4),
+    ]
+    meter = [(2, "2011-01-05 06:00:00", 5.0, 1)]
+    src = _fleet(spark, weather_frcst_data=fc, gen_metered_data=meter, baar_bidoffer_acceptance=[])
+    got = _rows(history_rows(build_history(src, CFG)).select("gen_id", "ws"))
+    assert got == [(2, 4.0)]  # tie on the latest usable issue: last arrival
+
+
+def test_unit_validity_is_inclusive_and_open_end_matches_nothing(spark):
+    from windledger.operators.curtailment import acceptance_periods
+
+    day_start = ts("2011-01-05 00:00:00")
+    units = [
+        ("U1", "U1", "WIND", day_start, ts("2011-01-05 00:30:00")),  # ends exactly at period 2's start
+        ("U2", "U2", "WIND", day_start, None),                        # open end: matches nothing
+        ("U3", "U3", "Wind", day_start, ts("2030-01-01 00:00:00")),   # fuel compared exactly
+    ]
+    acc = [("U1", DAY, 2, -1.0), ("U2", DAY, 2, -1.0), ("U3", DAY, 2, -1.0), ("U1", DAY, 3, -1.0)]
+    src = _fleet(spark, bm_units=units, baar_bidoffer_acceptance=acc)
+    got = _rows(acceptance_periods(src.baar_bidoffer_acceptance, src.bm_units, src.general_date_times, CFG))
+    assert got == [("U1", ts("2011-01-05 01:00:00"))]
+
+
+def test_status_of_each_generator(spark):
+    from windledger.operators.status import status_of
+
+    gens = [
+        (1, "U1", "A", 10.0, None), (2, "U2", "B", 20.0, None), (5, "U5", "E", 1.0, None),
+        (6, "U6", "F", 1.0, None), (7, "U7", "G", 1.0, None),
+    ]
+    maps = [(1, 1, 100), (2, 1, 200), (5, 1, 999), (6, 1, 100)]
+    meter = [
+        (1, "2011-01-05 00:30:00", 5.0, 1),   # pairs, survives: ok
+        (2, "2011-01-05 03:30:00", 1.0, 2),   # no forecast at that time: no_overlap
+        (5, "2011-01-05 00:30:00", 1.0, 3),   # location without a record: no_location
+        (6, "2011-01-05 01:30:00", 1.0, 4),   # pairs, but removed by an accepted bid: all_excluded
+        (7, "2011-01-05 00:30:00", 1.0, 5),   # no mapping at all: no_location
+    ]
+    units = [("U6", "U6", "WIND", ts("2010-01-01 00:00:00"), ts("2030-01-01 00:00:00"))]
+    src = _fleet(spark, wind_generator=gens, gen_frcstr_loc_map=maps, gen_metered_data=meter,
+                 bm_units=units, baar_bidoffer_acceptance=[("U6", DAY, 3, -1.0)])
+    got = {r["gen_id"]: (r["status"], r["n_rows"]) for r in status_of(src, CFG, build_history(src, CFG)).collect()}
+    assert got == {
+        1: ("ok", 1), 2: ("no_overlap", 0), 5: ("no_location", 0), 6: ("all_excluded", 0), 7: ("no_location", 0),
+    }

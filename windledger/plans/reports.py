@@ -14,7 +14,6 @@ from ..config import RunConfig
 from ..functions import decode_packed_time, month_label, nan_to_null, parse_meter_time, trim_unicode
 from ..functions import whole_hours_between, whole_minutes_between
 from ..operators import catalogue as cat
-from ..operators import curtailment as cur
 from ..operators import series as ser
 from ..operators.cleaning import align_pairs, build_history, history_rows, mapping_pair_counts, wind_last
 from ..operators.sequence import sequence_context

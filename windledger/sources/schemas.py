@@ -2,7 +2,7 @@
 
 Sources are always read with these schemas, never inferred, so a dirty extract
 cannot change a column's type. Meter times stay text on purpose: they are
-parsed by :func:`windledger.functions.times.parse_meter_time`, which rejects
+parsed by :func:`windledger.functions.parse_meter_time`, which rejects
 layouts the source is known to emit by mistake.
 """
 
