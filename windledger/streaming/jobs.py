@@ -204,9 +204,9 @@ def start_clean_history(
 ) -> StreamingQuery:
     """Keep a clean-history snapshot current while meter rows arrive.
 
-    Each batch appends its raw rows to the meter log (partitioned by
-    generator), then rebuilds only the generators it touched, from their whole
-    log and the static tables, and
+    Each batch appends its rows, reduced to the last per generator and time
+    text, to the meter log (partitioned by generator), then rebuilds only the
+    generators it touched, from their whole log and the static tables, and
     commits them as a backfill layer (see
     :class:`~windledger.sinks.snapshots.SnapshotStore`). Late and re-sent
     readings thus win by src_seq and the stuck-meter test is judged again
@@ -220,15 +220,17 @@ def start_clean_history(
     date = cfg.snapshot_date
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The log is partitioned by generator, so rebuilding the touched
-        # generators reads only their folders.
-        batch.dropDuplicates(["src_seq"]).write.mode("append").partitionBy("gen_id").parquet(meter_log_dir)
-        log = (
-            batch.sparkSession.read.schema(meter_schema)
-            .option("basePath", meter_log_dir)
-            .parquet(meter_log_dir)
-            .dropDuplicates(["src_seq"])
+        # Rows with the same generator and time text parse alike, so only the
+        # last to arrive of each can matter: a feed that re-sends readings
+        # adds one log row per reading and batch, not one per copy. The log is
+        # partitioned by generator, so a rebuild reads only the touched
+        # generators' folders. A replayed batch only repeats rows that the
+        # keep-last reduction of the history collapses.
+        reduced = ser.keep_last(batch, ["gen_id", "metered_datetime"], ["gen_mw"]).select(
+            "gen_id", "metered_datetime", "gen_mw", "src_seq"
         )
+        reduced.write.mode("append").partitionBy("gen_id").parquet(meter_log_dir)
+        log = batch.sparkSession.read.schema(meter_schema).option("basePath", meter_log_dir).parquet(meter_log_dir)
         src = static.with_tables(gen_metered_data=log)
         if store.latest_commit(date) is None:
             history, status = history_and_status(src, cfg)
