@@ -636,3 +636,20 @@ SELECT d.gen_id, d.month, d.n_readings, coalesce(c.n, 0) AS n_clean,
        coalesce(c.n, 0) / d.n_readings AS clean_share
 FROM d LEFT JOIN c ON c.gen_id = d.gen_id AND c.month = d.month
 """
+
+GENERATOR_AVAILABILITY = _WITH + """
+, span AS (SELECT gen_id, min(datetime) AS f, max(datetime) AS l FROM meter_last GROUP BY gen_id),
+  months AS (
+  SELECT gen_id, f, l, unnest(generate_series(date_trunc('month', f), date_trunc('month', l),
+                                              INTERVAL 1 MONTH)) AS m
+  FROM span),
+  present AS (SELECT gen_id, date_trunc('month', datetime) AS m, count(*) AS n FROM meter_last GROUP BY ALL),
+  grid AS (
+  SELECT months.gen_id, months.m, coalesce(present.n, 0) AS n_present,
+         CAST(floor(epoch(least(months.l, months.m + INTERVAL 1 MONTH - INTERVAL 30 MINUTE)
+                          - greatest(months.f, months.m)) / 1800) AS BIGINT) + 1
+           AS n_expected
+  FROM months LEFT JOIN present ON present.gen_id = months.gen_id AND present.m = months.m)
+SELECT gen_id, strftime(m, '%Y-%m') AS month, n_expected, n_present, n_present / n_expected AS share_present
+FROM grid
+"""

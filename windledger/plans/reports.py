@@ -525,3 +525,40 @@ def curtailed_energy_estimate(spark: SparkSession, base_dir: str, cfg: RunConfig
         F.sum(F.col("gen_mw") * F.lit(0.5)).alias("metered_mwh"),
         F.sum("_lost").alias("lost_mwh"),
     )
+
+
+def generator_availability(spark: SparkSession, base_dir: str, cfg: RunConfig | None = None) -> DataFrame:
+    """Per generator and month of its feed: half-hours expected, half-hours with a
+    reading, and the share present.
+
+    A generator's feed spans its first to its last de-duplicated reading;
+    every month in that span gets a row (also a month with no reading at all),
+    and expected half-hours are the 30-minute labels of the span inside that
+    month, so gaps in the feed show up as a share below one. The month grid is
+    generated per generator from its span, a handful of rows per generator.
+    """
+    cfg = _cfg(cfg)
+    meter = ser.meter_last(read_parquet_sources(spark, base_dir).gen_metered_data, cfg)
+    present = meter.groupBy("gen_id", F.date_trunc("month", "datetime").alias("_m")).agg(
+        F.count(F.lit(1)).alias("n_present")
+    )
+    span = meter.groupBy("gen_id").agg(F.min("datetime").alias("_first"), F.max("datetime").alias("_last"))
+    months = span.select(
+        "gen_id", "_first", "_last",
+        F.explode(
+            F.sequence(
+                F.date_trunc("month", "_first"), F.date_trunc("month", "_last"), F.expr("INTERVAL 1 MONTH")
+            )
+        ).alias("_m"),
+    )
+    joined = months.join(present, ["gen_id", "_m"], "left")
+    next_month = F.col("_m") + F.expr("INTERVAL 1 MONTH")
+    lo = F.greatest(F.col("_first"), F.col("_m"))
+    hi = F.least(F.col("_last"), next_month - F.expr("INTERVAL 30 MINUTES"))
+    # Labels on the half-hour grid from lo to hi inclusive.
+    expected = (F.floor((F.unix_seconds(hi) - F.unix_seconds(lo)) / F.lit(1800)) + 1).cast("long")
+    n_present = F.coalesce(F.col("n_present"), F.lit(0)).cast("long")
+    return joined.select(
+        "gen_id", month_label("_m").alias("month"), expected.alias("n_expected"),
+        n_present.alias("n_present"), (n_present / expected).alias("share_present"),
+    )
