@@ -88,3 +88,35 @@ def cleaning_stage_counts(spark: SparkSession, base_dir: str, cfg: RunConfig | N
     cfg = _cfg(cfg)
     src = read_parquet_sources(spark, base_dir)
     return stage_counts(src, cfg, build_history(src, cfg))
+
+
+def station_history_slice(spark: SparkSession, base_dir: str, cfg: RunConfig | None = None) -> DataFrame:
+    """Station-only slice of the history: wind and output per time for generators
+    with a station, without duplicates or stuck readings.
+
+    Mappings come from the older lookup (mapping tables only) with a station;
+    each active metered generator uses its greatest (frcstr_id, loc_id,
+    station_id) mapping, whether or not it has data. No forecasts and no
+    curtailment removal.
+    """
+    from ..operators.cleaning import align_pairs, drop_flatlines
+    from ..operators.series import meter_last, observed_last
+
+    cfg = _cfg(cfg)
+    src = read_parquet_sources(spark, base_dir)
+    gens = cat.active_metered_generators(src.wind_generator, src.gen_metered_data, cfg).select(
+        "gen_id", "gen_name", "capacity"
+    )
+    stations = cat.generator_stations(src.gen_frcstr_loc_map, src.spf_frcstr_loc_station_map).filter(
+        F.col("station_id").isNotNull()
+    )
+    key = F.struct(*cat.MAPPING_KEY)
+    chosen = stations.groupBy("gen_id").agg(F.max(key).alias("_m")).select(
+        "gen_id", *[F.col(f"_m.{c}").alias(c) for c in cat.MAPPING_KEY]
+    )
+    maps = chosen.join(gens, "gen_id")
+    obs = observed_last(src.vactweather, cfg).select(
+        F.lit("station").alias("source"), F.col("stnum").alias("source_id"), "datetime", "ws"
+    )
+    pairs = align_pairs(maps, meter_last(src.gen_metered_data, cfg), obs)
+    return drop_flatlines(pairs).select("datetime", "ws", "gen_mw", "gen_id", "capacity")

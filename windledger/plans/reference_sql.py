@@ -653,3 +653,22 @@ GENERATOR_AVAILABILITY = _WITH + """
 SELECT gen_id, strftime(m, '%Y-%m') AS month, n_expected, n_present, n_present / n_expected AS share_present
 FROM grid
 """
+
+STATION_HISTORY_SLICE = _WITH + """
+, slice_maps AS (
+  SELECT m.gen_id, m.frcstr_id, m.loc_id, s.station_id
+  FROM gen_frcstr_loc_map m JOIN stations s ON s.loc_id = m.loc_id
+  WHERE m.gen_id IN (SELECT gen_id FROM active_metered)
+  QUALIFY row_number() OVER (PARTITION BY m.gen_id
+          ORDER BY m.frcstr_id DESC, m.loc_id DESC, s.station_id DESC) = 1),
+  slice_pairs AS (
+  SELECT r.gen_id, r.datetime, o.ws, r.gen_mw, g.capacity
+  FROM slice_maps sm JOIN active_metered g ON g.gen_id = sm.gen_id
+  JOIN meter_last r ON r.gen_id = sm.gen_id
+  JOIN obs_last o ON o.stnum = sm.station_id AND o.datetime = r.datetime),
+  slice_flagged AS (
+  SELECT *, row_number() OVER w AS rn, lag(gen_mw) OVER w AS prev_mw
+  FROM slice_pairs WINDOW w AS (PARTITION BY gen_id ORDER BY datetime))
+SELECT datetime, ws, gen_mw, gen_id, capacity FROM slice_flagged
+WHERE rn = 1 OR gen_mw <> prev_mw OR gen_mw = capacity
+"""
