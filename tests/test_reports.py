@@ -104,3 +104,46 @@ def test_curtailed_energy_is_never_negative_and_counts_curtailed_rows(spark, bas
     total = curt.set_index(["gen_id", "month"])[["n_acceptance", "n_constraint"]].sum(axis=1)
     for r in got.itertuples():
         assert r.n_curtailed <= total.loc[(r.gen_id, r.month)]
+
+
+def test_version_overlaps_on_made_up_versions(spark, tmp_path):
+    # Made-up unit versions: a chain, an open end, an exact repeat, an inverted interval
+    # and a version months later, so overlaps cross month buckets.
+    from windledger.sources import source_schema
+
+    t = dt.datetime
+    units = [
+        ("A", "A", "WIND", t(2011, 1, 1), t(2011, 3, 15)),
+        ("A", "A", "WIND", t(2011, 3, 15), t(2011, 5, 1)),   # touches the first at one instant
+        ("A", "A", "WIND", t(2011, 5, 2), None),             # open end
+        ("A", "A", "WIND", t(2011, 9, 1), t(2011, 9, 2)),    # inside the open one
+        ("A", "A", "WIND", t(2011, 9, 1), t(2011, 9, 2)),    # exact repeat
+        ("A", "A", "WIND", t(2011, 7, 1), t(2011, 6, 1)),    # inverted: holds no instant
+        ("B", "B", "CCGT", t(2011, 1, 1), t(2011, 2, 1)),
+    ]
+    base = tmp_path / "extracts"
+    for name in ("bm_units",):
+        spark.createDataFrame(units, source_schema(name)).write.parquet(str(base / f"{name}.parquet"))
+    for name in ("wind_generator", "gen_frcstr_loc_map", "weather_locations", "spf_frcstr_loc_station_map",
+                 "vweath_dict", "vactweather", "weather_frcst_data", "gen_metered_data",
+                 "general_date_times", "baar_bidoffer_acceptance", "vw_cst_bid_units"):
+        spark.createDataFrame([], source_schema(name)).write.parquet(str(base / f"{name}.parquet"))
+    got = sorted(tuple(r) for r in reports.unit_version_overlaps(spark, str(base)).collect())
+
+    def brute():
+        far = t(9999, 12, 31)
+        out = []
+        for i in range(len(units)):
+            for j in range(i + 1, len(units)):
+                a, b = units[i], units[j]
+                if a[0] != b[0]:
+                    continue
+                lo = max(a[3], b[3])
+                hi = min(a[4] or far, b[4] or far)
+                if lo <= hi:
+                    key = lambda u: (u[3], u[4] is None, u[4] or far)
+                    first, second = (a, b) if key(a) <= key(b) else (b, a)
+                    out.append((a[0], first[3], first[4], second[3], second[4]))
+        return sorted(out)
+
+    assert got == brute()

@@ -626,6 +626,7 @@ SELECT a.bmu_id,
        CASE WHEN (a.f, a.t IS NULL, a.t) <= (b.f, b.t IS NULL, b.t) THEN b.t ELSE a.t END AS to_b
 FROM u a JOIN u b ON a.bmu_id = b.bmu_id AND a.rid < b.rid
 WHERE a.f <= coalesce(b.t, TIMESTAMP '9999-12-31') AND b.f <= coalesce(a.t, TIMESTAMP '9999-12-31')
+  AND a.f <= coalesce(a.t, TIMESTAMP '9999-12-31') AND b.f <= coalesce(b.t, TIMESTAMP '9999-12-31')
 """
 
 MONTHLY_CLEAN_YIELD = _WITH + """

@@ -202,10 +202,16 @@ def mapping_conflicts(spark: SparkSession, base_dir: str, cfg: RunConfig | None
 def unit_version_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of versions of one unit whose closed validity intervals share an instant.
 
-    Exact repeats are distinct versions: rows are first grouped by their full
-    content with a multiplicity k, then a pair of different contents yields
-    k_a * k_b rows and a content with itself k (k - 1) / 2 rows. The join is
-    an equi-join on the unit id; versions per unit are few.
+    Two versions overlap exactly when the one that sorts later (by start,
+    then end with NULL last) starts inside the other. So each version is
+    spread over the calendar months it covers and each version meets only
+    the versions covering its own start month: a unit with many versions
+    costs comparisons per month, not all pairs. An open end is treated as
+    reaching the latest start in the table, beyond which no version starts.
+
+    Exact repeats are distinct versions: rows are grouped by full content
+    with a multiplicity k; two different contents give k_a * k_b rows and a
+    content with itself k (k - 1) / 2 rows.
     """
     units = read_parquet_sources(spark, base_dir).bm_units
     cols = ["bmu_id", "ngc_bmu_id", "fuel_i", "datetime_from", "datetime_to"]
@@ -217,14 +223,29 @@ def unit_version_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("ngc_bmu_id"),
         F.col("fuel_i"),
     )
-    a = rows.select(*[F.col(c).alias(f"a_{c}") for c in cols], F.col("k").alias("ka"), order.alias("oa"))
-    b = rows.select(*[F.col(c).alias(f"b_{c}") for c in cols], F.col("k").alias("kb"), order.alias("ob"))
-    far = F.lit("9999-12-31 23:59:59").cast("timestamp")
-    overlap = (F.col("a_datetime_from") <= F.coalesce(F.col("b_datetime_to"), far)) & (
-        F.col("b_datetime_from") <= F.coalesce(F.col("a_datetime_to"), far)
+    rows = rows.withColumn("_o", order)
+    # The latest start in the table: one value, the end of every open interval.
+    h = units.agg(F.max("datetime_from")).first()[0]
+    last = F.least(F.coalesce(F.col("datetime_to"), F.lit(h)), F.lit(h))
+    months = F.sequence(
+        F.date_trunc("month", "datetime_from"), F.date_trunc("month", last), F.expr("INTERVAL 1 MONTH")
     )
-    pairs = a.join(b, (F.col("a_bmu_id") == F.col("b_bmu_id")) & overlap).filter(
-        F.col("oa") <= F.col("ob")
+    a = rows.filter(F.col("datetime_from") <= last).select(
+        *[F.col(c).alias(f"a_{c}") for c in cols], F.col("k").alias("ka"), F.col("_o").alias("oa"),
+        F.explode(months).alias("_month"),
+    )
+    b = rows.select(
+        *[F.col(c).alias(f"b_{c}") for c in cols], F.col("k").alias("kb"), F.col("_o").alias("ob"),
+        F.date_trunc("month", "datetime_from").alias("_month"),
+    )
+    # b starts inside a, and b is not empty (an inverted interval holds no instant).
+    starts_inside = (
+        (F.col("a_datetime_from") <= F.col("b_datetime_from"))
+        & (F.col("a_datetime_to").isNull() | (F.col("b_datetime_from") <= F.col("a_datetime_to")))
+        & (F.col("b_datetime_to").isNull() | (F.col("b_datetime_from") <= F.col("b_datetime_to")))
+    )
+    pairs = a.join(b, [a["a_bmu_id"] == b["b_bmu_id"], a["_month"] == b["_month"]]).filter(
+        starts_inside & (F.col("oa") <= F.col("ob"))
     )
     # Equal order keys can only be the same content (the key covers every column).
     same = F.col("oa") == F.col("ob")
@@ -240,7 +261,8 @@ def unit_version_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
         mult.alias("_m"),
     ).filter(F.col("_m") > 0)
     return out.select(
-        "bmu_id", "from_a", "to_a", "from_b", "to_b", F.explode(F.array_repeat(F.lit(1), F.col("_m").cast("int"))).alias("_r")
+        "bmu_id", "from_a", "to_a", "from_b", "to_b",
+        F.explode(F.array_repeat(F.lit(1), F.col("_m").cast("int"))).alias("_r"),
     ).drop("_r")
 
 
