@@ -370,17 +370,19 @@ def exclude_constraints(spark: SparkSession, base_dir: str, cfg: RunConfig | Non
 
 
 def curtailment_by_month(spark: SparkSession, base_dir: str, cfg: RunConfig | None = None) -> DataFrame:
-    """Readings lost per generator and month to accepted bids, then to constraints."""
+    """Readings lost per generator and month to accepted bids, then to constraints.
+
+    Counted in one aggregation over the series after the stuck-meter test,
+    whose readings carry their curtailment flags.
+    """
     from ..functions import month_label
 
     cfg, src = _cfg(cfg), _src(spark, base_dir)
-    st = build_history(src, cfg)
-    keys = ["gen_id", "datetime"]
-    lost_acc = st.flat.select(*keys).join(st.after_acceptance.select(*keys), keys, "left_anti")
-    lost_cst = st.after_acceptance.select(*keys).join(st.final.select(*keys), keys, "left_anti")
-    lost = lost_acc.withColumn("_k", F.lit("a")).unionByName(lost_cst.withColumn("_k", F.lit("c")))
+    flat = build_history(src, cfg).flat
+    in_acc = F.coalesce(F.col("in_acceptance"), F.lit(False))
+    in_cst = F.coalesce(F.col("in_constraint"), F.lit(False))
+    lost = flat.filter(in_acc | in_cst)
     return lost.groupBy("gen_id", month_label("datetime").alias("month")).agg(
-        F.count(F.when(F.col("_k") == "a", 1)).alias("n_acceptance"),
-        F.count(F.when(F.col("_k") == "c", 1)).alias("n_constraint"),
+        F.count(F.when(in_acc, 1)).alias("n_acceptance"),
+        F.count(F.when(~in_acc & in_cst, 1)).alias("n_constraint"),
     )
-
