@@ -166,13 +166,3 @@ def gated_constraints(acceptances: DataFrame, constraints: DataFrame, cfg: RunCo
         return constraints
     units_with_bids = acceptances.select("bmu_id").distinct()
     return constraints.join(units_with_bids, "bmu_id", "left_semi")
-
-
-def exclusion_periods(acceptances: DataFrame, constraints: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Distinct (bmu_id, datetime) to remove from the history, both kinds together,
-    so the history needs a single anti join."""
-    return (
-        acceptances.select("bmu_id", "datetime")
-        .unionByName(gated_constraints(acceptances, constraints, cfg).select("bmu_id", "datetime"))
-        .distinct()
-    )
