@@ -673,3 +673,26 @@ STATION_HISTORY_SLICE = _WITH + """
 SELECT datetime, ws, gen_mw, gen_id, capacity FROM slice_flagged
 WHERE rn = 1 OR gen_mw <> prev_mw OR gen_mw = capacity
 """
+
+# The older mapping lookup: mapping rows with each station of their location,
+# without the location record or station dictionary.
+_CURRENT_MAPPINGS = """mappings AS (
+  SELECT DISTINCT m.gen_id, m.frcstr_id, m.loc_id, d.station_id, g.gen_name, g.capacity
+  FROM gen_frcstr_loc_map m
+  JOIN active g ON g.gen_id = m.gen_id
+  JOIN directory d ON d.loc_id = m.loc_id),"""
+_LEGACY_MAPPINGS = """mappings AS (
+  SELECT DISTINCT m.gen_id, m.frcstr_id, m.loc_id, s.station_id, g.gen_name, g.capacity
+  FROM gen_frcstr_loc_map m
+  JOIN active g ON g.gen_id = m.gen_id
+  LEFT JOIN (SELECT DISTINCT loc_id, station_id FROM spf_frcstr_loc_station_map
+             WHERE station_id IS NOT NULL) s ON s.loc_id = m.loc_id),"""
+
+CLEAN_HISTORY_LEGACY_LOOKUP = _WITH.replace(_CURRENT_MAPPINGS, _LEGACY_MAPPINGS) + """
+SELECT datetime, ws, gen_mw, gen_id, capacity FROM final
+"""
+
+SINGLE_GENERATOR_HISTORY = _WITH + """
+SELECT datetime, ws, gen_mw, gen_id, capacity FROM final
+WHERE gen_id = (SELECT min(gen_id) FROM active)
+"""
