@@ -696,3 +696,14 @@ SINGLE_GENERATOR_HISTORY = _WITH + """
 SELECT datetime, ws, gen_mw, gen_id, capacity FROM final
 WHERE gen_id = (SELECT min(gen_id) FROM active)
 """
+
+CONSTRAINT_VOLUMES = _WITH + """
+SELECT v.bmu_id, strftime(c.p, '%Y-%m') AS month, count(*) AS n_rows,
+       sum(abs(v.cvol) * 0.5) AS constrained_mwh,
+       CASE WHEN sum(abs(v.cvol)) FILTER (WHERE v.cvol IS NOT NULL AND v.vwa_pb IS NOT NULL) IS NULL
+              OR sum(abs(v.cvol)) FILTER (WHERE v.cvol IS NOT NULL AND v.vwa_pb IS NOT NULL) = 0 THEN NULL
+            ELSE sum(abs(v.cvol) * v.vwa_pb) FILTER (WHERE v.cvol IS NOT NULL AND v.vwa_pb IS NOT NULL)
+               / sum(abs(v.cvol)) FILTER (WHERE v.cvol IS NOT NULL AND v.vwa_pb IS NOT NULL) END AS vw_price
+FROM vw_cst_bid_units v JOIN cal c ON c.sett_date = v.sett_date AND c.sett_period = v.sett_period
+GROUP BY v.bmu_id, month
+"""

@@ -584,3 +584,27 @@ def generator_availability(spark: SparkSession, base_dir: str, cfg: RunConfig |
         "gen_id", month_label("_m").alias("month"), expected.alias("n_expected"),
         n_present.alias("n_present"), (n_present / expected).alias("share_present"),
     )
+
+
+def constraint_volumes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per unit and month: constrained periods, constrained energy and its
+    volume-weighted price, from the network constraint rows.
+
+    A period counts in the UTC month of its calendar start; rows without a
+    calendar match are left out. Energy is the constrained volume (MW, held
+    for the half-hour) times 0.5 h, as a positive figure; the price is
+    weighted by volume over rows that have both.
+    """
+    from ..operators.curtailment import settlement_calendar
+
+    src = read_parquet_sources(spark, base_dir)
+    rows = src.vw_cst_bid_units.join(settlement_calendar(src.general_date_times), ["sett_date", "sett_period"])
+    vol = F.abs(F.col("cvol"))
+    priced = F.col("cvol").isNotNull() & F.col("vwa_pb").isNotNull()
+    g = rows.groupBy("bmu_id", month_label("gmt_prd_dtm").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(vol * F.lit(0.5)).alias("constrained_mwh"),
+        F.sum(F.when(priced, vol * F.col("vwa_pb"))).alias("_pv"),
+        F.sum(F.when(priced, vol)).alias("_v"),
+    )
+    return g.select("bmu_id", "month", "n_rows", "constrained_mwh", _ratio(F.col("_pv"), F.col("_v")).alias("vw_price"))
