@@ -29,7 +29,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # How a text is split before merging, in the published byte-level format.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Encodings of short words are remembered, up to this many in each Python worker.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 _LONGEST_REMEMBERED = 64
 # Next to these, a space may belong to a longer token of white space.
 _SPACES = [c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace() and c not in " \n"]
@@ -86,7 +86,7 @@ class BpeCodec:
             pair = vocabulary[left], vocabulary[right]
             self.rank[pair] = rank
             self.parts.setdefault(vocabulary[left + right], pair)
-        self.borders: dict[tuple[int, int], bool] = {}
+        self.borders: dict[int, bool] = {}
         self.tokens = ahocorasick.Automaton()
         for token, i in vocabulary.items():
             if token not in self.special and self._stands(i):
@@ -143,10 +143,12 @@ class BpeCodec:
             if last[end + 1] >= 0:
                 continue
             if start := end + 1 - length:
-                border = last[start], token
+                border = last[start] << 32 | token
                 stays = borders.get(border)
                 if stays is None:
-                    stays = borders[border] = self._first_over_border(*border) is None
+                    if len(borders) >= 2 * REMEMBERED:
+                        borders.clear()
+                    stays = borders[border] = self._first_over_border(last[start], token) is None
                 if not stays:
                     continue
             last[end + 1] = token
