@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import time
+
 import datetime as dt
 import math
 
-from windledger.functions import clamp_output, decode_packed_time, knots_to_ms, parse_meter_time, trim_unicode
+from windledger.functions import clamp_output, decode_packed_time, knots_to_ms, parse_meter_time, trim_unicode, utc_literal
 
 
 def _one_col(spark, values, ddl, expr):
@@ -56,3 +58,19 @@ def test_functions_stay_in_the_jvm(spark):
     df = spark.createDataFrame([("2011-01-05", 1.0)], "t STRING, x DOUBLE")
     plan = df.select(parse_meter_time("t"), clamp_output("x"), trim_unicode("t"))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_meter_time_with_a_trailing_newline_is_rejected(spark):
+    assert _one_col(spark, ["2011-01-05 10:30:00\n"], "t STRING", parse_meter_time("t")) == [None]
+
+
+def test_time_literals_do_not_follow_the_process_time_zone(spark, monkeypatch):
+    start = dt.datetime(2011, 1, 1)
+    try:
+        monkeypatch.setenv("TZ", "America/New_York")
+        time.tzset()
+        seconds = spark.range(1).select(utc_literal(start).cast("long")).first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert seconds == start.replace(tzinfo=dt.timezone.utc).timestamp()

@@ -12,6 +12,7 @@ from .columns import (
     shift_hours,
     shift_minutes,
     trim_unicode,
+    utc_literal,
     whole_hours_between,
     whole_minutes_between,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "shift_hours",
     "shift_minutes",
     "trim_unicode",
+    "utc_literal",
     "whole_hours_between",
     "whole_minutes_between",
 ]

@@ -6,17 +6,24 @@ code generation next to the scans and filters that use it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Meter times come as 'yyyy-MM-dd HH:mm:ss', the same with a fraction of a
 # second, or 'yyyy-MM-dd' for midnight. Anything else is rejected.
-METER_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?)?$"
+METER_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?)?\z"
 
 # Leading or trailing Unicode white space: spaces, tabs, no-break spaces.
 EDGE_WHITESPACE_PATTERN = r"(?U)^\s+|\s+$"
 
 
+def utc_literal(time: dt.datetime) -> Column:
+    """A naive UTC time as a timestamp, whatever time zone the calling process is in."""
+    return F.lit(time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

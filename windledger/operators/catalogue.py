@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import RunConfig
-from ..functions import trim_unicode
+from ..functions import trim_unicode, utc_literal
 
 MAPPING_KEY = ("frcstr_id", "loc_id", "station_id")
 
@@ -19,7 +19,7 @@ MAPPING_KEY = ("frcstr_id", "loc_id", "station_id")
 def active_generators(wind_generator: DataFrame, cfg: RunConfig) -> DataFrame:
     """Generators with no end date or one strictly after ``as_of``."""
     end = F.col("end_date")
-    return wind_generator.filter(end.isNull() | (end > F.lit(cfg.as_of)))
+    return wind_generator.filter(end.isNull() | (end > utc_literal(cfg.as_of)))
 
 
 def metered_ids(gen_metered_data: DataFrame) -> DataFrame:

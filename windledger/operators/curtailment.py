@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import RunConfig
-from ..functions import shift_minutes
+from ..functions import shift_minutes, utc_literal
 
 PERIOD_KEY = ["sett_date", "sett_period"]
 
@@ -73,7 +73,7 @@ def acceptance_periods(
     """
     bids = baar_bidoffer_acceptance.filter(F.col("qab") < 0).select("bmu_id", *PERIOD_KEY)
     timed = bids.join(settlement_calendar(general_date_times), PERIOD_KEY).filter(
-        F.col("gmt_prd_dtm") >= F.lit(cfg.history_start)
+        F.col("gmt_prd_dtm") >= utc_literal(cfg.history_start)
     )
     units = bm_units.filter(F.col("fuel_i") == F.lit(cfg.fuel)).select(
         F.col("bmu_id").alias("u_bmu_id"), "datetime_from", "datetime_to"
@@ -96,7 +96,7 @@ def eligible_units(bm_units: DataFrame, cfg: RunConfig) -> DataFrame:
     """
     uid = F.col("bmu_id")
     wind = (F.col("fuel_i") == F.lit(cfg.fuel)) & ~_in_list(uid, cfg.deny_units)
-    allowed = _in_list(uid, cfg.allow_units) & (F.col("datetime_from") <= F.lit(cfg.as_of))
+    allowed = _in_list(uid, cfg.allow_units) & (F.col("datetime_from") <= utc_literal(cfg.as_of))
     return bm_units.filter(wind | allowed).select("bmu_id").distinct()
 
 

@@ -20,6 +20,7 @@ from ..functions import (
     nan_to_null,
     parse_meter_time,
     shift_hours,
+    utc_literal,
     whole_minutes_between,
 )
 
@@ -135,7 +136,7 @@ def metered_output(gen_metered_data: DataFrame, cfg: RunConfig) -> DataFrame:
             clamp_output("gen_mw").alias("gen_mw"),
             "src_seq",
         )
-        .filter(F.col("datetime") >= F.lit(cfg.history_start))
+        .filter(F.col("datetime") >= utc_literal(cfg.history_start))
     )
 
 

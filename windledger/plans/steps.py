@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import RunConfig
-from ..functions import trim_unicode
+from ..functions import trim_unicode, utc_literal
 from ..operators import catalogue as cat
 from ..operators import curtailment as cur
 from ..operators import series as ser
@@ -132,10 +132,10 @@ def history_cutoff(spark: SparkSession, base_dir: str, cfg: RunConfig | None = N
         src.vactweather,
     )
     meter = src.gen_metered_data.select(parse_meter_time("metered_datetime").alias("t"))
-    met = tally("gen_metered_data", F.col("t") >= F.lit(cfg.history_start), F.col("t").isNotNull(), meter)
+    met = tally("gen_metered_data", F.col("t") >= utc_literal(cfg.history_start), F.col("t").isNotNull(), meter)
     timed = cur.settlement_times(src.baar_bidoffer_acceptance, src.general_date_times)
     acc = tally(
-        "baar_bidoffer_acceptance", F.col("gmt_prd_dtm") >= F.lit(cfg.history_start), F.lit(True), timed
+        "baar_bidoffer_acceptance", F.col("gmt_prd_dtm") >= utc_literal(cfg.history_start), F.lit(True), timed
     )
     return obs.unionByName(met).unionByName(acc)
 
