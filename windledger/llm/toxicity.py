@@ -75,10 +75,10 @@ def learn_toxicity(
         .join(F.broadcast(marked), "doc_id")
         .select("doc_id", "toxic", features("text").alias("features"))
         .toArrow()
-        .sort_by("doc_id")
     )
-    toxic = np.asarray(rows["toxic"], float)
-    found = [np.frombuffer(x.as_buffer(), np.uint32) for x in rows["features"]]
+    order = np.argsort(np.asarray(rows["doc_id"]), kind="stable")
+    toxic = np.asarray(rows["toxic"], float)[order]
+    found = [np.frombuffer(rows["features"][int(i)].as_buffer(), np.uint32) for i in order]
     return ToxicityModel(hasher, *_fit(found, toxic, 1 << HASH_BITS))
 
 
@@ -87,14 +87,14 @@ def _fit(found: list[np.ndarray], toxic: np.ndarray, buckets: int) -> tuple[np.n
     share = float(toxic.mean()) if rows else 0.0
     if share in (0.0, 1.0):
         return np.zeros(buckets, np.float32), 500.0 if share else -500.0
-    owner = np.repeat(np.arange(rows, dtype=np.int32), [len(x) for x in found])
-    feature = np.concatenate(found)
-    in_toxic = 1.0 + np.bincount(feature[toxic[owner] == 1], minlength=buckets)
-    in_other = 1.0 + np.bincount(feature[toxic[owner] != 1], minlength=buckets)
+    in_toxic, in_other = np.ones(buckets), np.ones(buckets)
+    for features, label in zip(found, toxic):
+        (in_toxic if label == 1 else in_other)[features] += 1
     ratio = np.log((in_toxic / in_toxic.sum()) / (in_other / in_other.sum()))
     ratio[np.abs(ratio) < LEAST_RATIO] = 0.0
-    telling = ratio[feature] != 0
-    feature, owner = feature[telling], owner[telling]
+    telling = [x[ratio[x] != 0] for x in found]
+    owner = np.repeat(np.arange(rows), [len(x) for x in telling])
+    feature = np.concatenate(telling)
 
     # Full-batch logistic regression with Adam's step sizes.
     weights, mean, spread = (np.zeros(buckets) for _ in range(3))
