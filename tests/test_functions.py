@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import time
-
 import datetime as dt
 import math
+import time
 
 from windledger.functions import clamp_output, decode_packed_time, knots_to_ms, parse_meter_time, trim_unicode, utc_literal
 
