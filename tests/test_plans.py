@@ -30,12 +30,24 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert meter_scan and all("ReadSchema: struct<gen_id:bigint>" in line for line in meter_scan)
 
 
-def test_previous_row_windows_are_never_keyed_by_generator_alone(spark, data_root):
-    plan = _plan(history.clean_history(spark, os.path.join(data_root, "sf0.001"), RunConfig()))
+def test_numbering_windows_are_never_keyed_by_generator_alone(spark, data_root):
+    plan = _plan(steps.number_readings(spark, os.path.join(data_root, "sf0.001")))
     windows = [line for line in plan.splitlines() if "Window [row_number()" in line]
     assert windows and all("_bucket" in line for line in windows)
 
 
+def test_history_reads_each_fact_table_once(spark, data_root):
+    plan = _plan(history.clean_history(spark, os.path.join(data_root, "sf0.001"), RunConfig()))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    for table in ("gen_metered_data", "vactweather", "weather_frcst_data"):
+        assert sum(f"{table}.parquet" in line for line in scans) == 1, table
+
+
+def test_history_start_is_pushed_to_the_meter_scan(spark, data_root):
+    plan = _plan(steps.metered_output(spark, os.path.join(data_root, "sf0.001")))
+    assert "GreaterThanOrEqual(metered_datetime,2011-01-01)" in plan
+
+
 def test_shuffle_partitions_follow_the_input_size(spark, data_root):
     n = size_shuffles(spark, os.path.join(data_root, "sf0.001", "gen_metered_data.parquet"))
     assert n is None or n >= int(spark.conf.get("spark.sql.shuffle.partitions"))

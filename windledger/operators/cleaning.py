@@ -10,30 +10,48 @@ The steps, in the order their results depend on:
 4. Drop stuck-meter repeats by comparing each reading with the previous one.
 5. Remove curtailed periods (accepted bids, then gated network constraints).
 
-No step groups a whole generator into one task: de-duplication and pairing
-shuffle on (key, time), the mapping choice aggregates to one row per mapping
-before choosing, and the previous-reading test runs per generator-month (see
-:mod:`windledger.operators.sequence`).
+De-duplication and pairing shuffle on (key, time), so a feed that re-sends one
+generator's readings many times is reduced before anything is grouped by
+generator. What remains is at most one reading per generator and time, about
+17,500 a year; the mapping choice and the previous-reading test then share one
+shuffle by generator, and each source table is read once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import RunConfig
 from .catalogue import MAPPING_KEY, history_mappings
 from .curtailment import acceptance_periods, constraint_periods, gated_constraints
-from .sequence import sequence_context
 from .series import forecast_last, meter_last, observed_last, project_series
 
 
-def wind_last(src, cfg: RunConfig) -> DataFrame:
-    """Both de-duplicated wind series in one shape (source, source_id, datetime, ws, src_seq)."""
+def wind_last(src, cfg: RunConfig, mappings: DataFrame) -> DataFrame:
+    """Both de-duplicated wind series in one shape (source, source_id, datetime, ws, src_seq).
+
+    Only the stations and locations that ``mappings`` take their wind from are
+    read on. Their ids are picked out of the mapping tables, whose file size
+    tells Spark before the run whether they can be broadcast to the scans.
+    """
+    used = tag_source(mappings)
+    stations = src.spf_frcstr_loc_station_map.select(F.col("station_id").alias("source_id")).join(
+        used.where("source = 'station'"), "source_id", "left_semi"
+    )
+    locations = src.gen_frcstr_loc_map.select(F.col("loc_id").alias("source_id")).join(
+        used.where("source = 'location'"), "source_id", "left_semi"
+    )
+    observations, forecasts = src.vactweather, src.weather_frcst_data
     return project_series(
-        observed_last(src.vactweather, cfg), forecast_last(src.weather_frcst_data, cfg)
+        observed_last(
+            observations.join(stations, observations["stnum"] == stations["source_id"], "left_semi"), cfg
+        ),
+        forecast_last(
+            forecasts.join(locations, forecasts["loc_id"] == locations["source_id"], "left_semi"), cfg
+        ),
     )
 
 
@@ -88,13 +106,11 @@ def choose_mappings(pair_counts: DataFrame) -> DataFrame:
     return chosen.select("gen_id", *[F.col(f"_m.{c}").alias(c) for c in MAPPING_KEY], "n_rows")
 
 
-def keep_chosen(aligned: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Aligned rows of each generator's chosen mapping (NULL station ids match NULL)."""
-    ch = chosen.select(*[F.col(c).alias(f"_c_{c}") for c in ("gen_id", *MAPPING_KEY)])
-    cond = [aligned["gen_id"] == ch["_c_gen_id"]] + [
-        aligned[c].eqNullSafe(ch[f"_c_{c}"]) for c in MAPPING_KEY
-    ]
-    return aligned.join(ch, cond, "left_semi")
+def keep_chosen(aligned: DataFrame) -> DataFrame:
+    """Aligned rows of each generator's greatest mapping, as :func:`choose_mappings` picks it."""
+    key = F.struct(*MAPPING_KEY)
+    greatest = F.max(key).over(Window.partitionBy("gen_id"))
+    return aligned.withColumn("_greatest", greatest).where(key.eqNullSafe(F.col("_greatest"))).drop("_greatest")
 
 
 def flatline_keep(position: str = "position", prev: str = "prev_gen_mw") -> F.Column:
@@ -114,8 +130,14 @@ def drop_flatlines(series: DataFrame, keys=("gen_id",)) -> DataFrame:
     ``series`` needs ``datetime``, ``gen_mw`` and ``capacity``; time gaps are
     ignored, only the previous row in time order counts.
     """
-    ctx = sequence_context(series, list(keys), "datetime", lag_cols=["gen_mw"])
-    return ctx.filter(flatline_keep()).drop("position", "prev_gen_mw")
+    in_order = Window.partitionBy(*keys).orderBy("datetime")
+    return (
+        series.withColumns(
+            {"position": F.row_number().over(in_order), "prev_gen_mw": F.lag("gen_mw").over(in_order)}
+        )
+        .filter(flatline_keep())
+        .drop("position", "prev_gen_mw")
+    )
 
 
 def remove_periods(series: DataFrame, periods: DataFrame) -> DataFrame:
@@ -200,10 +222,10 @@ def build_history(
     cst = constraint_periods(src.vw_cst_bid_units, src.bm_units, src.general_date_times, cfg)
     flags = curtailment_flags(src, acc, gated_constraints(acc, cst, cfg))
     flagged = meter.select("gen_id", "datetime", "gen_mw").join(flags, ["gen_id", "datetime"], "left")
-    aligned = align_pairs(maps, flagged, wind_last(src, cfg))
+    aligned = align_pairs(maps, flagged, wind_last(src, cfg, maps))
     counts = mapping_pair_counts(aligned)
     chosen = choose_mappings(counts)
-    series = keep_chosen(aligned, chosen).select(
+    series = keep_chosen(aligned).select(
         "gen_id", "datetime", "ws", "gen_mw", "capacity", "gen_name", "in_acceptance", "in_constraint"
     )
     flat = drop_flatlines(series)

@@ -127,10 +127,12 @@ def metered_output(gen_metered_data: DataFrame, cfg: RunConfig) -> DataFrame:
     """Typed, non-negative meter series from the history start on.
 
     Unreadable times drop the row; repeated readings are all kept with their
-    src_seq for :func:`keep_last`.
+    src_seq for :func:`keep_last`. Readable times sort by date as text too, so a
+    first cut on the stored text reaches the scan.
     """
+    first_day = f"{cfg.history_start:%Y-%m-%d}"
     return (
-        gen_metered_data.select(
+        gen_metered_data.where(F.col("metered_datetime") >= first_day).select(
             "gen_id",
             parse_meter_time("metered_datetime").alias("datetime"),
             clamp_output("gen_mw").alias("gen_mw"),

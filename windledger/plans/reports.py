@@ -17,6 +17,7 @@ from ..operators import catalogue as cat
 from ..operators import series as ser
 from ..operators.cleaning import align_pairs, build_history, history_rows, mapping_pair_counts, wind_last
 from ..operators.sequence import sequence_context
+from ..sinks.workspace import written
 from ..sources import read_parquet_sources
 
 # Wind-speed bin width of the power-curve reports, m/s.
@@ -100,9 +101,10 @@ def quarantine_bad_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Meter rows that cannot be used, with a reason; the rest flow on unchanged.
 
     bad_time: NULL or unparseable time text; unknown_generator: no generator
-    record. Rows before the history start are not bad.
+    record. Rows before the history start are not bad. The rows are written to
+    a table of their own and returned as read back.
     """
-    return quarantine(read_parquet_sources(spark, base_dir))
+    return written(quarantine(read_parquet_sources(spark, base_dir)), "quarantine")
 
 
 def quarantine(src) -> DataFrame:
@@ -192,7 +194,8 @@ def mapping_conflicts(spark: SparkSession, base_dir: str, cfg: RunConfig | None
     counts = maps.groupBy("gen_id").agg(F.count(F.lit(1)).alias("n_mappings")).filter(
         F.col("n_mappings") >= 2
     )
-    aligned = align_pairs(cat.history_mappings(src, cfg), ser.meter_last(src.gen_metered_data, cfg), wind_last(src, cfg))
+    maps = cat.history_mappings(src, cfg)
+    aligned = align_pairs(maps, ser.meter_last(src.gen_metered_data, cfg), wind_last(src, cfg, maps))
     with_data = mapping_pair_counts(aligned).groupBy("gen_id").agg(F.count(F.lit(1)).alias("n_with_data"))
     return counts.join(with_data, "gen_id", "left").select(
         "gen_id", "n_mappings", F.coalesce(F.col("n_with_data"), F.lit(0)).cast("long").alias("n_with_data")

@@ -8,6 +8,7 @@ without running the rest. Each is one lazy plan over whole tables.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from ..operators.cleaning import (
     wind_last,
 )
 from ..operators.sequence import sequence_context
+from ..sinks.workspace import written
 from ..sources import read_parquet_sources
 
 
@@ -42,16 +44,13 @@ def _src(spark: SparkSession, base_dir: str):
 
 
 def scan_source(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Row count of each source relation read with its declared schema."""
-    src = _src(spark, base_dir)
+    """Land every source relation unchanged, with its declared schema, and count the landed rows."""
     parts = [
-        df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
-        for name, df in src.items()
+        written(df, f"landed-{name}").agg(F.count(F.lit(1)).alias("n_rows"))
+        .select(F.lit(name).alias("table_name"), "n_rows")
+        for name, df in _src(spark, base_dir).items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def scan_typed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -243,25 +242,22 @@ def clean_names(spark: SparkSession, base_dir: str) -> DataFrame:
 # Pairing and cleaning -------------------------------------------------------
 
 
-def _catalogue_mappings(src, cfg: RunConfig) -> DataFrame:
-    return cat.history_mappings(src, cfg)
+def _aligned(src, cfg: RunConfig) -> DataFrame:
+    maps = cat.history_mappings(src, cfg)
+    return align_pairs(maps, ser.meter_last(src.gen_metered_data, cfg), wind_last(src, cfg, maps))
 
 
 def align_wind_output(spark: SparkSession, base_dir: str, cfg: RunConfig | None = None) -> DataFrame:
     """Every mapping's de-duplicated wind paired with its generator's de-duplicated output."""
     cfg, src = _cfg(cfg), _src(spark, base_dir)
-    aligned = align_pairs(
-        _catalogue_mappings(src, cfg), ser.meter_last(src.gen_metered_data, cfg), wind_last(src, cfg)
-    )
+    aligned = _aligned(src, cfg)
     return aligned.select("gen_id", "frcstr_id", "loc_id", "station_id", "datetime", "ws", "gen_mw")
 
 
 def pick_mapping(spark: SparkSession, base_dir: str, cfg: RunConfig | None = None) -> DataFrame:
     """Per generator, the greatest mapping with any aligned row, and its row count."""
     cfg, src = _cfg(cfg), _src(spark, base_dir)
-    aligned = align_pairs(
-        _catalogue_mappings(src, cfg), ser.meter_last(src.gen_metered_data, cfg), wind_last(src, cfg)
-    )
+    aligned = _aligned(src, cfg)
     return choose_mappings(mapping_pair_counts(aligned))
 
 

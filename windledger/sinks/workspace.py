@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
@@ -37,3 +37,10 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder path under the checkpoint folder for one run of a job."""
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root.rstrip("/"), "windledger", f"{purpose}-{uuid.uuid4().hex}")
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` as read back from a new table under the checkpoint folder."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
