@@ -196,6 +196,13 @@ def curtailment_flags(src, acceptances: DataFrame, gated_cst: DataFrame) -> Data
     )
 
 
+def excluded_readings(src, cfg: RunConfig) -> DataFrame:
+    """(gen_id, datetime) of every curtailed period: accepted bids and the constraints in force."""
+    acc = acceptance_periods(src.baar_bidoffer_acceptance, src.bm_units, src.general_date_times, cfg)
+    cst = constraint_periods(src.vw_cst_bid_units, src.bm_units, src.general_date_times, cfg)
+    return curtailment_flags(src, acc, gated_constraints(acc, cst, cfg)).select("gen_id", "datetime")
+
+
 def build_history(
     src,
     cfg: RunConfig,

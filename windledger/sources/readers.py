@@ -57,6 +57,19 @@ class Sources:
         """A copy with some relations replaced, e.g. a meter feed with late rows."""
         return replace(self, **tables)
 
+    def of_generators(self, gen_ids: DataFrame) -> "Sources":
+        """The sources cut down to the generators of ``gen_ids`` (a column gen_id).
+
+        Weather follows from the mappings that are left, so a rebuild of some
+        generators reads on only what they use.
+        """
+        ids = gen_ids.select("gen_id")
+        return self.with_tables(
+            wind_generator=self.wind_generator.join(ids, "gen_id", "left_semi"),
+            gen_frcstr_loc_map=self.gen_frcstr_loc_map.join(ids, "gen_id", "left_semi"),
+            gen_metered_data=self.gen_metered_data.join(ids, "gen_id", "left_semi"),
+        )
+
     def meter_arrived_through(self, max_seq: int) -> "Sources":
         """The sources as they stood when meter row ``max_seq`` had arrived.
 

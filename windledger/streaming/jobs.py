@@ -236,9 +236,7 @@ def start_clean_history(
             history, status = history_and_status(src, cfg)
             store.publish(date, history, status)
             return
-        touched = sorted(int(r["gen_id"]) for r in batch.select("gen_id").distinct().collect())
-        if touched:
-            backfill_run(store, src, cfg, touched)
+        backfill_run(store, src, cfg, batch.select("gen_id").distinct())
         commit = store.latest_commit(date)
         if len(store.layers(date, commit)) > max_layers:
             store.compact(date)
