@@ -4,6 +4,7 @@ from .columns import (
     EDGE_WHITESPACE_PATTERN,
     METER_TIME_PATTERN,
     clamp_output,
+    correlation,
     decode_packed_time,
     knots_to_ms,
     month_label,
@@ -21,6 +22,7 @@ __all__ = [
     "EDGE_WHITESPACE_PATTERN",
     "METER_TIME_PATTERN",
     "clamp_output",
+    "correlation",
     "decode_packed_time",
     "knots_to_ms",
     "month_label",

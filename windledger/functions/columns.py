@@ -101,3 +101,9 @@ def whole_hours_between(start: Column | str, end: Column | str) -> Column:
 def month_label(c: Column | str) -> Column:
     """'yyyy-MM' of a UTC timestamp."""
     return F.date_format(_col(c), "yyyy-MM")
+
+
+def correlation(x: str, y: str) -> Column:
+    """Pearson correlation of a group; NULL if either side never varies, where ``corr``
+    divides by zero."""
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))

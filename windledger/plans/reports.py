@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import RunConfig
-from ..functions import decode_packed_time, month_label, nan_to_null, parse_meter_time, trim_unicode
+from ..functions import correlation, decode_packed_time, month_label, nan_to_null, parse_meter_time, trim_unicode
 from ..functions import whole_hours_between, whole_minutes_between
 from ..operators import catalogue as cat
 from ..operators import series as ser
@@ -382,7 +382,7 @@ def wind_output_correlation(spark: SparkSession, base_dir: str, cfg: RunConfig |
     h = _history(spark, base_dir, cfg).filter(F.col("ws").isNotNull() & F.col("gen_mw").isNotNull())
     g = h.groupBy("gen_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr("ws", "gen_mw").alias("_r"),
+        correlation("ws", "gen_mw").alias("_r"),
         F.var_pop("ws").alias("_vw"),
         F.var_pop("gen_mw").alias("_vp"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import RunConfig
-from ..functions import month_label, nan_to_null, shift_minutes
+from ..functions import correlation, month_label, nan_to_null, shift_minutes
 from ..operators import curtailment as cur
 from ..operators.catalogue import generator_catalogue
 from ..operators.cleaning import build_history, tag_source, wind_last
@@ -142,7 +142,7 @@ def weather_source_fit(spark: SparkSession, base_dir: str, cfg: RunConfig | None
         .join(wind_last(src, cfg, offered).where("ws is not null"), ["source", "source_id", "datetime"])
     )
     fit = pairs.groupBy(*key).agg(
-        F.count("*").alias("n"), F.corr("ws", "gen_mw").alias("r"),
+        F.count("*").alias("n"), correlation("ws", "gen_mw").alias("r"),
         ((F.min("ws") < F.max("ws")) & (F.min("gen_mw") < F.max("gen_mw"))).alias("varies"),
     )
     return sources.join(fit, key, "left").join(chosen, key, "left").select(

@@ -130,6 +130,10 @@ def size_shuffles(spark: SparkSession, largest_input: str) -> int | None:
     return n
 
 
+# The relations that describe balancing units and their settlement periods.
+BALANCING_TABLES = ("general_date_times", "bm_units", "baar_bidoffer_acceptance", "vw_cst_bid_units")
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
@@ -182,16 +186,20 @@ def read_jdbc_sources(
     url: str,
     properties: dict[str, str] | None = None,
     partitioning: dict[str, tuple[str, int, int, int]] | None = None,
+    balancing_url: str | None = None,
+    balancing_properties: dict[str, str] | None = None,
 ) -> Sources:
-    """All twelve relations from one database; ``partitioning`` maps a table
-    to ``(column, lower, upper, num_partitions)`` for parallel reads."""
+    """All twelve relations from a metering database and, if it is apart, a balancing one.
+
+    ``partitioning`` maps a table to ``(column, lower, upper, num_partitions)``
+    for parallel reads.
+    """
     prepare_session(spark)
     partitioning = partitioning or {}
     tables = {}
     for name in SOURCE_DDL:
-        part = partitioning.get(name)
-        if part:
-            tables[name] = read_jdbc_table(spark, url, name, properties, *part)
-        else:
-            tables[name] = read_jdbc_table(spark, url, name, properties)
+        at = (url, name, properties)
+        if balancing_url is not None and name in BALANCING_TABLES:
+            at = (balancing_url, name, balancing_properties)
+        tables[name] = read_jdbc_table(spark, *at, *partitioning.get(name, ()))
     return Sources(**tables)
