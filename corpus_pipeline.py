@@ -1,7 +1,8 @@
 """From raw documents to token ids in training order.
 
 Each stage takes all that the one before kept and is written as Parquet before the
-next begins. All but the last return the columns of the documents.
+next begins. All but the last return the columns of the documents; mixing adds each
+row's position in training, which the token ids keep.
 """
 
 from __future__ import annotations

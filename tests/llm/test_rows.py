@@ -4,7 +4,7 @@ import json
 
 import numpy as np
 
-from windledger.llm import mixing, neighbours, tool_calls
+from windledger.llm import mixing, neighbours, tables, tool_calls
 
 
 def test_neighbours_against_all_pairs(spark):
@@ -51,6 +51,17 @@ def test_mix_meets_targets_and_the_schedule(spark):
     assert mixing.mix_sources(documents.limit(0)).count() == 0
 
 
+def test_training_order_outlasts_files(spark):
+    rows = [(i, "word " * (1 + i * 37 % 400), "late" if i % 2 else "early") for i in range(3000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    order = mixing.in_training_order(spark, documents, "").repartitionByRange(8, "position", "doc_id")
+    mixed = tables.saved(order.sortWithinPartitions("position", "doc_id"), "mixed")
+    assert len(mixed.inputFiles()) == 8
+    placed = mixing.mix_sources(documents).select("doc_id", "positions").collect()
+    expected = [i for _, i in sorted((p, r.doc_id) for r in placed for p in r.positions)]
+    assert [r.doc_id for r in mixed.orderBy("position", "doc_id").collect()] == expected
+
+
 def test_tool_calls_are_ordered_checked_and_canonical(spark):
     calls = [
         (1, "b", 1, "add", '{"y": {"$result": "a"}, "x": 1}'),

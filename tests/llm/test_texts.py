@@ -62,6 +62,15 @@ def test_near_duplicates_with_odd_rows(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 7, 8] and kept.columns == documents.columns
 
 
+def test_every_near_duplicate_group_keeps_one_document(spark):
+    # Made up for the test: missing and repeated ids.
+    rows = [(None, "only here, without an id"), (None, "another one that has none"), (None, "shared by two rows")]
+    rows += [(4, "shared by two rows"), (5, "first text of five"), (5, "a wholly different second text"), (5, "first text of five")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.keep_one_of_each_group(spark, documents, "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, {*rows} - {rows[2]}))
+
+
 def test_secrets_and_their_masks(spark):
     key = "0123456789abcdef"
     texts = [f"é API_Key = '{key}' x", "AKIA" + "Z" * 14, "token: short", "ghp_" + "Z1" * 18, "", None]

@@ -253,7 +253,10 @@ def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
-    """The documents as training input: doc_id, source, n_tokens and the token ids."""
-    return documents.select("doc_id", "source", encode(load_codec()).alias("token_ids")).select(
-        "doc_id", "source", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids"
+    """The documents as training input: position, doc_id, source, n_tokens and the token ids.
+
+    Training reads the rows by position, and those at the same position by doc_id.
+    """
+    return documents.select("position", "doc_id", "source", encode(load_codec()).alias("token_ids")).select(
+        "position", "doc_id", "source", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids"
     )

@@ -156,17 +156,24 @@ def near_duplicate_groups(
     found = saved(
         documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint")), "simhash"
     )
+    return _with_group(found, max_distance).select("doc_id", "fingerprint", "component_id")
+
+
+def _with_group(found: DataFrame, max_distance: int) -> DataFrame:
+    """``found`` (doc_id, fingerprint and others) with component_id and group, which no two groups share."""
     prints = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     members = connected_components(near_links(prints, max_distance))
     linked = members.join(prints, members["node"] == prints["fingerprint"]).select(
         "fingerprint", "component", "first_id"
     )
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("group_id"))
-    grouped = linked.join(smallest, "component").select("fingerprint", "group_id")
+    grouped = linked.join(smallest, "component").select("fingerprint", "component", "group_id")
     named = prints.join(grouped, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("group_id", "first_id").alias("component_id")
+        "fingerprint",
+        F.coalesce("group_id", "first_id").alias("component_id"),
+        F.coalesce("component", "fingerprint").alias("group"),
     )
-    return found.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return found.join(named, "fingerprint")
 
 
 def group_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,16 +183,20 @@ def group_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group.
+    """One document of each near-duplicate group: that with the smallest id, a null id only if there is no other.
 
-    Of rows that repeat a doc_id, the one whose text comes first is kept.
+    Of several texts with that id in the group, a hash chooses one, so that reruns agree.
     """
-    groups = near_duplicate_groups(documents)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    first = Window.partitionBy("doc_id").orderBy("text")
+    text_hash = F.xxhash64("text")
+    found = saved(documents.select("doc_id", text_hash.alias("_hash"), simhash("text").alias("fingerprint")), "simhash")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("_id"), "_hash"))
+    kept = _with_group(found, MAX_DISTANCE).groupBy("group").agg(least.alias("least")).select("least._id", "least._hash")
+    # Rows that repeat both the id and the text are all found by the join.
+    copies = Window.partitionBy("doc_id", "_text").orderBy(F.xxhash64(*documents.columns))
     return (
-        documents.join(kept, "doc_id", "left_semi")
-        .withColumn("_place", F.row_number().over(first))
+        documents.withColumn("_text", text_hash)
+        .join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")), "left_semi")
+        .withColumn("_place", F.row_number().over(copies))
         .where("_place = 1")
         .select(documents.columns)
     )
