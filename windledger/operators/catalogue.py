@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..config import RunConfig
 from ..functions import trim_unicode, utc_literal
+from .sequence import ranked
 
 MAPPING_KEY = ("frcstr_id", "loc_id", "station_id")
 
@@ -129,14 +130,8 @@ def location_directory(
 def ordered_locations(directory: DataFrame) -> DataFrame:
     """Directory rows with ``pos``: 1 + rows whose name sorts strictly before
     (code-point order, NULL names last); equal names share a position.
-
-    The rank runs over a single ordered window; the directory has one row per
-    location and station, so it is a small dimension.
     """
-    from pyspark.sql import Window
-
-    w = Window.orderBy(F.col("loc_name").asc_nulls_last())
-    return directory.select("loc_id", "loc_name", "station_id", F.rank().over(w).cast("long").alias("pos"))
+    return ranked(directory, "loc_name", "pos").select("loc_id", "loc_name", "station_id", "pos")
 
 
 def _directory_of(src) -> DataFrame:
@@ -164,17 +159,15 @@ def generator_catalogue(src, cfg: RunConfig) -> DataFrame:
 
 
 def join_catalogue(src) -> DataFrame:
-    """All generators' distinct mappings, active or not, with the location
-    directory; names are left exactly as stored."""
+    """All generators' distinct mappings, active or not, with the location directory.
+
+    Generator and location names are as stored; station names have no edge white space.
+    """
     maps = src.gen_frcstr_loc_map.select("gen_id", "frcstr_id", "loc_id").distinct()
     gens = src.wind_generator.select("gen_id", "gen_name", "capacity")
-    named = named_locations(src.gen_frcstr_loc_map, src.spf_frcstr_loc_station_map, src.weather_locations)
-    directory = named.join(
-        _stations_with_details(src.spf_frcstr_loc_station_map, src.vweath_dict), "loc_id", "left"
-    )
     return (
         maps.join(gens, "gen_id")
-        .join(directory, "loc_id")
+        .join(_directory_of(src), "loc_id")
         .select("gen_id", "gen_name", "capacity", "frcstr_id", "loc_id", "loc_name", "station_id", "stname")
     )
 

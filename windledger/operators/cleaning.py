@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..config import RunConfig
 from .catalogue import MAPPING_KEY, history_mappings
-from .curtailment import acceptance_periods, constraint_periods, gated_constraints
+from .curtailment import acceptance_periods, constraint_periods, gated_constraints, merged_versions
 from .series import forecast_last, meter_last, observed_last, project_series
 
 
@@ -83,9 +83,7 @@ def align_pairs(mappings: DataFrame, meter: DataFrame, wind: DataFrame) -> DataF
     never on time alone.
     """
     tagged = meter.drop("src_seq").join(tag_source(mappings), "gen_id")
-    return tagged.join(
-        wind.select("source", "source_id", "datetime", "ws"), ["source", "source_id", "datetime"]
-    ).drop("source", "source_id")
+    return tagged.join(wind.drop("src_seq"), ["source", "source_id", "datetime"]).drop("source", "source_id")
 
 
 def mapping_pair_counts(aligned: DataFrame) -> DataFrame:
@@ -209,12 +207,14 @@ def build_history(
     legacy_lookup: bool = False,
     meter: DataFrame | None = None,
     mappings: DataFrame | None = None,
+    wind: DataFrame | None = None,
 ) -> HistoryStages:
     """All stages of the clean history for the whole fleet.
 
     ``meter`` overrides the de-duplicated meter series (gen_id, datetime,
     gen_mw), e.g. a stored, incrementally maintained one; ``mappings``
-    restricts or replaces the weather mappings (e.g. to some generators).
+    restricts or replaces the weather mappings (e.g. to some generators); ``wind``
+    replaces the de-duplicated wind series, and its further columns stay in ``aligned``.
 
     Curtailment must be judged after the stuck-meter test, which looks at the
     previous reading before any removal. Rather than anti-joining the cleaned
@@ -225,11 +225,12 @@ def build_history(
     """
     maps = mappings if mappings is not None else history_mappings(src, cfg, legacy_lookup)
     meter = meter if meter is not None else meter_last(src.gen_metered_data, cfg)
-    acc = acceptance_periods(src.baar_bidoffer_acceptance, src.bm_units, src.general_date_times, cfg)
+    units = merged_versions(src.bm_units, cfg)
+    acc = acceptance_periods(src.baar_bidoffer_acceptance, units, src.general_date_times, cfg)
     cst = constraint_periods(src.vw_cst_bid_units, src.bm_units, src.general_date_times, cfg)
     flags = curtailment_flags(src, acc, gated_constraints(acc, cst, cfg))
     flagged = meter.select("gen_id", "datetime", "gen_mw").join(flags, ["gen_id", "datetime"], "left")
-    aligned = align_pairs(maps, flagged, wind_last(src, cfg, maps))
+    aligned = align_pairs(maps, flagged, wind if wind is not None else wind_last(src, cfg, maps))
     counts = mapping_pair_counts(aligned)
     chosen = choose_mappings(counts)
     series = keep_chosen(aligned).select(

@@ -9,7 +9,7 @@ meter reading for that half-hour.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import RunConfig
@@ -59,6 +59,47 @@ def accepted_wind_bids(baar_bidoffer_acceptance: DataFrame, bm_units: DataFrame,
     return baar_bidoffer_acceptance.filter(F.col("qab") < 0).join(wind_ids, "bmu_id", "left_semi")
 
 
+def unit_wind_periods(bm_units: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Separate periods in which a unit counts as a wind unit, from its overlapping versions.
+
+    Versions that share an instant, both ends included, are merged, also by way of others.
+    In order of their start, a version begins a new period if all before it have ended.
+    ``n_versions`` counts the merged rows, exact repeats included.
+    """
+    versions = (
+        bm_units.where((F.col("fuel_i") == F.lit(cfg.fuel)) & (F.col("datetime_from") <= F.col("datetime_to")))
+        .groupBy("bmu_id", "datetime_from")
+        .agg(F.max("datetime_to").alias("datetime_to"), F.count("*").alias("n_versions"))
+    )
+    by_start = Window.partitionBy("bmu_id").orderBy("datetime_from")
+    ended = F.max("datetime_to").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("datetime_from") > F.col("ended"), F.lit(True)).cast("int")
+    return (
+        versions.withColumn("ended", ended)
+        .withColumn("period", F.sum(begins).over(by_start))
+        .groupBy("bmu_id", "period")
+        .agg(
+            F.min("datetime_from").alias("period_start"),
+            F.max("datetime_to").alias("period_end"),
+            F.sum("n_versions").alias("n_versions"),
+        )
+        .drop("period")
+    )
+
+
+def merged_versions(bm_units: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Wind units with one version for each of their :func:`unit_wind_periods`.
+
+    With these, :func:`acceptance_periods` names the same times, and each acceptance once.
+    """
+    return unit_wind_periods(bm_units, cfg).select(
+        "bmu_id",
+        F.lit(cfg.fuel).alias("fuel_i"),
+        F.col("period_start").alias("datetime_from"),
+        F.col("period_end").alias("datetime_to"),
+    )
+
+
 def acceptance_periods(
     baar_bidoffer_acceptance: DataFrame,
     bm_units: DataFrame,

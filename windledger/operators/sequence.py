@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sinks.workspace import written
+
 BUCKET = "_bucket"
 
 
@@ -89,3 +91,68 @@ def sequence_context(
     ]
     out += [(F.col(f"_base_{c}") + F.col(f"_cum_{c}")).alias(f"cum_{c}") for c in running_sum_cols]
     return joined.select(*out)
+
+
+def equal_runs(df: DataFrame, keys: Sequence[str], order_col: str, value_col: str) -> DataFrame:
+    """Maximal runs of two or more neighbouring rows with equal, non-NULL ``value_col``.
+
+    Returns the keys, run_start, run_end, n_rows and the value. Runs are first found within
+    each entity-month. Only the first and last run of a month can go on in another; these
+    few, two for each month, are then joined up along the entity's months.
+    """
+    keys, value = list(keys), F.col(value_col)
+    in_month = Window.partitionBy(*keys, BUCKET)
+    in_order = in_month.orderBy(order_col)
+    changes = F.coalesce(value != F.lag(value).over(in_order), F.lit(True)).cast("int")
+    pieces = (
+        df.withColumn(BUCKET, month_bucket(order_col))
+        .withColumn("_changes", changes)
+        .withColumn("_run", F.sum("_changes").over(in_order))
+        .groupBy(*keys, BUCKET, "_run")
+        .agg(
+            F.min(order_col).alias("run_start"),
+            F.max(order_col).alias("run_end"),
+            F.count("*").alias("n_rows"),
+            F.first(value).alias(value_col),
+        )
+        .withColumn("_first", F.col("_run") == 1)
+        .withColumn("_edge", F.col("_first") | (F.col("_run") == F.max("_run").over(in_month)))
+        .where("_edge or n_rows > 1")
+    )
+    # Inner runs stand alone; edge runs of an entity follow each other in time.
+    along = Window.partitionBy(*keys, F.when(~F.col("_edge"), F.col("run_start"))).orderBy("run_start")
+    goes_on = F.col("_first") & F.coalesce(value == F.lag(value).over(along), F.lit(False))
+    return (
+        pieces.where(value.isNotNull() | F.col("_edge"))
+        .withColumn("_starts", (~goes_on).cast("int"))
+        .withColumn("_joined", F.sum("_starts").over(along))
+        .where(value.isNotNull())
+        .groupBy(*keys, F.when(~F.col("_edge"), F.col("run_start")).alias("_inner"), "_joined")
+        .agg(
+            F.min("run_start").alias("run_start"),
+            F.max("run_end").alias("run_end"),
+            F.sum("n_rows").alias("n_rows"),
+            F.first(value).alias(value_col),
+        )
+        .where("n_rows > 1")
+        .drop("_inner", "_joined")
+    )
+
+
+def ranked(df: DataFrame, order_col: str, rank_col: str) -> DataFrame:
+    """``df`` with ``rank_col``: 1 + the rows whose ``order_col`` sorts strictly before, NULLs last.
+
+    Distinct values are dealt into sorted ranges. The rows in the ranges before and those
+    before within the range add up to the rank, so no task sees all values.
+    """
+    values = df.groupBy(order_col).agg(F.count("*").alias("_n"))
+    dealt = values.repartitionByRange(F.col(order_col).asc_nulls_last()).withColumn("_range", F.spark_partition_id())
+    dealt = written(dealt, "ranges")  # the ranges must stay as they were first cut
+    earlier = lambda window: F.coalesce(F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sizes = dealt.groupBy("_range").agg(F.sum("_n").alias("_n"))
+    before = sizes.select("_range", earlier(Window.partitionBy(F.lit(0)).orderBy("_range")).alias("_before"))
+    within = earlier(Window.partitionBy("_range").orderBy(F.col(order_col).asc_nulls_last()))
+    places = dealt.withColumn("_within", within).join(before, "_range").select(
+        F.col(order_col).alias("_value"), (F.col("_before") + F.col("_within") + 1).cast("long").alias(rank_col)
+    )
+    return df.join(places, F.col(order_col).eqNullSafe(F.col("_value"))).drop("_value")

@@ -7,6 +7,7 @@ they reach the Parquet scan as pushed filters.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -111,6 +112,30 @@ def forecast_wind(weather_frcst_data: DataFrame, cfg: RunConfig) -> DataFrame:
     )
 
 
+def forecast_validity(weather_frcst_data: DataFrame) -> DataFrame:
+    """Every forecast, of any lead, with the time span in which it was the newest.
+
+    Of repeated (loc_id, target_datetime, issue) rows the last to arrive counts. A forecast
+    is valid from its issue to the next one for its location and target time (NULL: still).
+    """
+    keys = ["loc_id", "target_datetime", "frcst_datetime"]
+    issues = keep_last(weather_frcst_data, keys, ["f_ws_mean"], keep_order=False)
+    by_issue = Window.partitionBy("loc_id", "target_datetime").orderBy("frcst_datetime")
+    return issues.select(
+        "loc_id",
+        "target_datetime",
+        F.col("frcst_datetime").alias("valid_from"),
+        F.lead("frcst_datetime").over(by_issue).alias("valid_to"),
+        nan_to_null("f_ws_mean").alias("ws"),
+    )
+
+
+def forecasts_known_at(validity: DataFrame, time: dt.datetime) -> DataFrame:
+    """The forecasts of :func:`forecast_validity` that were the newest at ``time`` (UTC)."""
+    at = utc_literal(time)
+    return validity.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+
+
 def parse_text_times(gen_metered_data: DataFrame) -> DataFrame:
     """Every meter row with its parsed UTC time, NULL when unreadable."""
     return gen_metered_data.select(

@@ -315,13 +315,10 @@ FROM active_metered g JOIN gen_frcstr_loc_map m ON m.gen_id = g.gen_id
 """
 
 JOIN_CATALOGUE = _WITH + """
-, raw_directory AS (
-  SELECT n.loc_id, n.loc_name, s.station_id, s.stname
-  FROM named n LEFT JOIN stations s ON s.loc_id = n.loc_id)
 SELECT m.gen_id, g.gen_name, g.capacity, m.frcstr_id, m.loc_id, d.loc_name, d.station_id, d.stname
 FROM (SELECT DISTINCT gen_id, frcstr_id, loc_id FROM gen_frcstr_loc_map) m
 JOIN gens g ON g.gen_id = m.gen_id
-JOIN raw_directory d ON d.loc_id = m.loc_id
+JOIN directory d ON d.loc_id = m.loc_id
 """
 
 ROUTE_WIND_SOURCE = _WITH + """
@@ -704,6 +701,10 @@ SELECT v.bmu_id, strftime(c.p, '%Y-%m') AS month, count(*) AS n_rows,
               OR sum(abs(v.cvol)) FILTER (WHERE v.cvol IS NOT NULL AND v.vwa_pb IS NOT NULL) = 0 THEN NULL
             ELSE sum(abs(v.cvol) * v.vwa_pb) FILTER (WHERE v.cvol IS NOT NULL AND v.vwa_pb IS NOT NULL)
                / sum(abs(v.cvol)) FILTER (WHERE v.cvol IS NOT NULL AND v.vwa_pb IS NOT NULL) END AS vw_price
-FROM vw_cst_bid_units v JOIN cal c ON c.sett_date = v.sett_date AND c.sett_period = v.sett_period
+FROM (SELECT DISTINCT bmu_id, sett_date, sett_period, cst_group,
+             CASE WHEN isnan(cvol) THEN NULL ELSE cvol END AS cvol,
+             CASE WHEN isnan(vwa_pb) THEN NULL ELSE vwa_pb END AS vwa_pb
+      FROM vw_cst_bid_units) v
+JOIN cal c ON c.sett_date = v.sett_date AND c.sett_period = v.sett_period
 GROUP BY v.bmu_id, month
 """

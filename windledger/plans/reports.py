@@ -16,7 +16,7 @@ from ..functions import whole_hours_between, whole_minutes_between
 from ..operators import catalogue as cat
 from ..operators import series as ser
 from ..operators.cleaning import align_pairs, build_history, history_rows, mapping_pair_counts, wind_last
-from ..operators.sequence import sequence_context
+from ..operators.sequence import equal_runs, sequence_context
 from ..sinks.workspace import written
 from ..sources import read_parquet_sources
 
@@ -135,30 +135,13 @@ def duplicate_readings(spark: SparkSession, base_dir: str, cfg: RunConfig | None
 def stuck_meter_runs(spark: SparkSession, base_dir: str, cfg: RunConfig | None = None) -> DataFrame:
     """Maximal runs of two or more consecutive equal non-NULL readings per generator.
 
-    A run may span months: run ids are a running count of run starts, carried
-    across month buckets by :func:`sequence_context`, so no generator's whole
-    series is ever held by one task.
+    A run may span months; see :func:`equal_runs`.
     """
     src = read_parquet_sources(spark, base_dir)
     meter = ser.meter_last(src.gen_metered_data, _cfg(cfg)).select("gen_id", "datetime", "gen_mw")
-    ctx = sequence_context(meter, ["gen_id"], "datetime", lag_cols=["gen_mw"])
-    same = F.coalesce(F.col("gen_mw") == F.col("prev_gen_mw"), F.lit(False))
-    starts = ctx.select("gen_id", "datetime", "gen_mw", F.when(same, 0).otherwise(1).alias("start"))
-    runs = sequence_context(starts, ["gen_id"], "datetime", running_sum_cols=["start"])
-    grouped = runs.filter(F.col("gen_mw").isNotNull()).groupBy("gen_id", F.col("cum_start").alias("run")).agg(
-        F.min("datetime").alias("run_start"),
-        F.max("datetime").alias("run_end"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.max("gen_mw").alias("gen_mw"),
-    )
     caps = src.wind_generator.select("gen_id", "capacity")
-    return (
-        grouped.filter(F.col("n_rows") >= 2)
-        .join(caps, "gen_id", "left")
-        .select(
-            "gen_id", "run_start", "run_end", "n_rows", "gen_mw",
-            (F.col("gen_mw") == F.col("capacity")).alias("at_capacity"),
-        )
+    return equal_runs(meter, ["gen_id"], "datetime", "gen_mw").join(caps, "gen_id", "left").select(
+        "gen_id", "run_start", "run_end", "n_rows", "gen_mw", (F.col("gen_mw") == F.col("capacity")).alias("at_capacity")
     )
 
 
@@ -596,12 +579,14 @@ def constraint_volumes(spark: SparkSession, base_dir: str) -> DataFrame:
     A period counts in the UTC month of its calendar start; rows without a
     calendar match are left out. Energy is the constrained volume (MW, held
     for the half-hour) times 0.5 h, as a positive figure; the price is
-    weighted by volume over rows that have both.
+    weighted by volume over rows that have both. Repeated rows are copies and
+    count once; NaN counts as missing.
     """
     from ..operators.curtailment import settlement_calendar
 
     src = read_parquet_sources(spark, base_dir)
-    rows = src.vw_cst_bid_units.join(settlement_calendar(src.general_date_times), ["sett_date", "sett_period"])
+    limits = src.vw_cst_bid_units.distinct().withColumns({c: nan_to_null(c) for c in ("cvol", "vwa_pb")})
+    rows = limits.join(settlement_calendar(src.general_date_times), ["sett_date", "sett_period"])
     vol = F.abs(F.col("cvol"))
     priced = F.col("cvol").isNotNull() & F.col("vwa_pb").isNotNull()
     g = rows.groupBy("bmu_id", month_label("gmt_prd_dtm").alias("month")).agg(

@@ -88,6 +88,11 @@ def latest_forecast(spark: SparkSession, base_dir: str, cfg: RunConfig | None =
     return ser.latest_forecast(_src(spark, base_dir).weather_frcst_data, _cfg(cfg))
 
 
+def forecast_validity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every forecast with the time span in which it was the newest, to look up what was known when."""
+    return ser.forecast_validity(_src(spark, base_dir).weather_frcst_data)
+
+
 def keep_last_reading(spark: SparkSession, base_dir: str, cfg: RunConfig | None = None) -> DataFrame:
     """One reading per generator and half-hour, the last to arrive, with the count of copies."""
     meter = ser.metered_output(_src(spark, base_dir).gen_metered_data, _cfg(cfg))
@@ -313,6 +318,13 @@ def valid_unit_acceptances(spark: SparkSession, base_dir: str) -> DataFrame:
     return cur.valid_unit_acceptances(src.baar_bidoffer_acceptance, src.general_date_times, src.bm_units)
 
 
+def unit_wind_periods(spark: SparkSession, base_dir: str, cfg: RunConfig | None = None) -> DataFrame:
+    """Each unit's overlapping wind versions merged into separate periods."""
+    return cur.unit_wind_periods(_src(spark, base_dir).bm_units, _cfg(cfg)).select(
+        "bmu_id", "period_start", "period_end", "n_versions"
+    )
+
+
 def accepted_wind_bids(spark: SparkSession, base_dir: str, cfg: RunConfig | None = None) -> DataFrame:
     src = _src(spark, base_dir)
     return cur.accepted_wind_bids(src.baar_bidoffer_acceptance, src.bm_units, _cfg(cfg))

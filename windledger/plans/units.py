@@ -10,6 +10,7 @@ from ..functions import correlation, month_label, nan_to_null, shift_minutes
 from ..operators import curtailment as cur
 from ..operators.catalogue import generator_catalogue
 from ..operators.cleaning import build_history, tag_source, wind_last
+from ..operators.names import similar_names
 from ..sources import read_parquet_sources
 from . import steps
 
@@ -153,3 +154,20 @@ def weather_source_fit(spark: SparkSession, base_dir: str, cfg: RunConfig | None
         F.when((F.col("n") >= 3) & F.col("varies"), F.col("r")).alias("r"),
         F.coalesce("chosen", F.lit(False)).alias("used"),
     )
+
+
+def unit_name_candidates(spark: SparkSession, base_dir: str, at_least: float = 0.5) -> DataFrame:
+    """Balancing units whose name is like that of a generator that matches none exactly.
+
+    A generator without its unit keeps its curtailed periods, which look like poor output.
+    Candidates are numbered from the most similar on, equal ones by unit id.
+    """
+    src = read_parquet_sources(spark, base_dir)
+    units = src.bm_units.select(F.col("bmu_id").alias("name")).distinct()
+    unmatched = src.wind_generator.select("gen_id", F.col("gen_name").alias("name")).join(units, "name", "left_anti")
+    by_likeness = Window.partitionBy("gen_id").orderBy(F.desc("similarity"), "bmu_id")
+    return (
+        unmatched.join(similar_names(unmatched.select("name"), units, at_least), "name")
+        .select("gen_id", F.col("name").alias("gen_name"), F.col("other").alias("bmu_id"), "similarity")
+        .withColumn("position", F.row_number().over(by_likeness))
+    )

@@ -4,6 +4,7 @@ from .readers import (
     Sources,
     cast_to_declared,
     prepare_session,
+    read_generator_turbines,
     read_jdbc_sources,
     read_jdbc_table,
     read_parquet_sources,
@@ -17,6 +18,7 @@ __all__ = [
     "Sources",
     "cast_to_declared",
     "prepare_session",
+    "read_generator_turbines",
     "read_jdbc_sources",
     "read_jdbc_table",
     "read_parquet_sources",

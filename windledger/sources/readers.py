@@ -14,7 +14,7 @@ from dataclasses import dataclass, fields, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .schemas import SOURCE_DDL, SOURCE_TABLES, source_schema
+from .schemas import SOURCE_DDL, SOURCE_TABLES, TURBINES_DDL, source_schema
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
@@ -87,6 +87,11 @@ def read_parquet_table(spark: SparkSession, base_dir: str, name: str) -> DataFra
     return spark.read.schema(source_schema(name)).parquet(path)
 
 
+def read_generator_turbines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Turbine model and hub height of the generators, from a folder of Parquet extracts."""
+    return spark.read.schema(TURBINES_DDL).parquet(os.path.join(base_dir, "generator_turbines.parquet"))
+
+
 def read_parquet_sources(spark: SparkSession, base_dir: str) -> Sources:
     """All twelve relations from a folder of Parquet extracts."""
     prepare_session(spark)

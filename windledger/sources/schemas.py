@@ -35,6 +35,9 @@ SOURCE_DDL: dict[str, str] = {
     ),
 }
 
+# Describes the turbines; the history itself does not need it.
+TURBINES_DDL = "gen_id BIGINT, turbine_model STRING, hub_height DOUBLE"
+
 SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_DDL)
 
 HISTORY_DDL = "datetime TIMESTAMP, ws DOUBLE, gen_mw DOUBLE, gen_id BIGINT, capacity DOUBLE"
