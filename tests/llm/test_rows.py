@@ -78,13 +78,53 @@ def test_tool_calls_are_ordered_checked_and_canonical(spark):
         spark.createDataFrame(results, "conv_id long, call_id string, turn long, result string"),
         spark.createDataFrame(schemas, "tool string, field string, type string, required boolean"),
     )
-    got = {(r.conv_id, r.call_id): r for r in linked.collect()}
+    again, rows = [], linked.collect()
+    got = {(r.conv_id, r.call_id): r for r in rows if r.nth == 1 or again.append(r)}
+    assert [r.problems for r in again] == [["repeated result"]] and '"result":"again"' in again[0].linked
     assert {k: r.level for k, r in got.items()} == {
         (1, "a"): 0, (1, "b"): 1, (1, "c"): None, (1, "d"): None, (2, "a"): 0, (3, "q"): None
     }
     assert got[1, "b"].problems == []
     assert got[1, "b"].linked == '{"arguments":{"x":1,"y":{"$result":"a"}},"id":"b","name":"add","result":"3"}'
-    assert got[1, "a"].problems == ["repeated result", "wrong type of x"]
+    assert got[1, "a"].problems == ["wrong type of x"]
     assert got[1, "d"].problems == ["no result", "circular", "unknown z"]
     assert got[2, "a"].problems == ["no result", "unknown tool", "arguments are no object"]
     assert got[3, "q"].problems == ["no call"] and json.loads(got[3, "q"].linked)["result"] == "lost"
+
+
+def _linked(spark, calls, results):
+    """Linked calls of a tool whose schema asks for nothing. All turns are made up."""
+    return tool_calls.link_tool_calls(
+        spark.createDataFrame(calls, "conv_id long, call_id string, turn long, tool string, arguments string"),
+        spark.createDataFrame(results, "conv_id long, call_id string, turn long, result string, tool string"),
+        spark.createDataFrame([("add", "x", "integer", False)], "tool string, field string, type string, required boolean"),
+    )
+
+
+def test_repeated_and_unreadable_calls_are_all_kept(spark):
+    calls = [(1, "a", 1, "add", '{"x":1}'), (1, "a", 3, "add", '{"x":2}'), (1, "a", None, "add", '{"x":1,"x":3}'), (1, "b", 5, "add", "not json")]
+    calls += [(1, "c", 6, "add", None), (1, "b", 5, "add", "not json")]
+    results = [(1, "a", 2, "one", "-"), (1, "a", 4, "two", "-"), (1, "b", 6, "three", "-"), (2, "a", 1, "", "-")]
+    rows = _linked(spark, calls, results).collect()
+    found = [(r.call_id, r.nth, json.loads(r.linked).get("arguments"), json.loads(r.linked).get("result")) for r in rows]
+    assert sorted(found, key=str) == sorted([
+        ("a", 1, '{"x":1,"x":3}', "one"), ("a", 2, {"x": 1}, "two"), ("a", 3, {"x": 2}, None),
+        ("b", 1, "not json", "three"), ("b", 2, "not json", None), ("c", 1, None, None), ("a", 1, None, ""),
+    ], key=str)
+
+
+def test_long_chains_are_ordered(spark):
+    needs = lambda i: f'{{"x":{{"$result":"{i}"}}}}'
+    forward = [(1, str(i), i, "add", needs(i - 1)) for i in range(1, 200)] + [(1, "0", 0, "add", "{}")]
+    same_turn = [(2, str(i), 0, "add", needs(i + 1)) for i in range(3)] + [(2, "3", 0, "add", "{}")]
+    rows = _linked(spark, forward + same_turn, [(3, "x", 0, "r", "-")]).where("tool is not null").orderBy("level", "turn").collect()
+    assert len(rows) == 204
+    seen = set()
+    for row in rows:
+        needed = json.loads(row.linked)["arguments"].get("x")
+        assert needed is None or (row.conv_id, needed["$result"]) in seen
+        seen.add((row.conv_id, row.call_id))
+
+
+def test_no_calls_and_results(spark):
+    assert _linked(spark, [], []).count() == 0
