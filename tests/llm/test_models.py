@@ -65,3 +65,17 @@ def test_urls_by_rule_and_model(spark):
     got = {r.page_id: tuple(r)[1:] for r in url_filter.judge_urls(pages, model).collect()}
     assert [got[i] for i in range(len(urls))] == [u[1:] for u in urls]
     assert all(got[i][:3] == ("", "", None) for i in (90, 91, 92))
+
+
+def test_training_rows_stay_within_their_bound(spark, monkeypatch):
+    """One id with many texts counts no more often than the bound allows."""
+    texts = _texts(CALM, 300, 5) + _texts(CALM, 20, 6, ["idiot"])
+    rows = [(1 if i < 300 else i, text, "en") for i, text in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i >= 300)) for i in [1, *range(300, 320)]], "doc_id long, toxic int")
+    sizes, fit, lead = [], toxicity._fit, language._follow_the_leader
+    monkeypatch.setattr(toxicity, "_fit", lambda found, *rest: sizes.append(len(found)) or fit(found, *rest))
+    monkeypatch.setattr(language, "_follow_the_leader", lambda found, *rest: sizes.append(len(found)) or lead(found, *rest))
+    toxicity.learn_toxicity(documents, labels, training_rows=10)
+    language.learn_languages(documents, rows_per_language=10)
+    assert sizes[0] <= 10 and sizes[1] <= 10

@@ -128,3 +128,12 @@ def test_long_chains_are_ordered(spark):
 
 def test_no_calls_and_results(spark):
     assert _linked(spark, [], []).count() == 0
+
+
+def test_equally_near_vectors_are_ordered_by_id(spark):
+    one_hot = [(i, [float(i == j) for j in range(24)]) for i in range(24)]
+    embeddings = spark.createDataFrame(one_hot, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(embeddings, "vec_id in (3, 20)").orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in found] == [
+        *((3, i, 0.0) for i in (0, 1, 2, 4, 5)), *((20, i, 0.0) for i in range(5))
+    ]

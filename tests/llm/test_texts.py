@@ -108,7 +108,7 @@ def test_next_document_goes_down_and_round(spark):
     ids = [3, 10**15, 7, -4, 8]
     documents = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")
     order = sorted(ids, reverse=True)
-    got = {r.doc_id: r.next_text for r in winnowing.with_next(documents, ["text"]).collect()}
+    got = {r.doc_id: r.next_text for r in winnowing.with_next(documents, "text_again", lambda rows: rows.withColumn("text_again", F.col("text"))).collect()}
     assert got == {a: str(b) for a, b in zip(order, order[1:] + order[:1])}
 
 
@@ -132,3 +132,36 @@ def test_bpe_equals_the_tokenizers_library(codec, spark):
     assert codec.encode(None) == b""
     frame = spark.createDataFrame([(t,) for t in texts[-50:]], "text string").select("text", bpe.encode(codec).alias("i"))
     assert all(r.text == r.t for r in frame.select("text", bpe.decode(codec, "i").alias("t")).collect())
+
+
+def test_fingerprints_equal_plain_winnowing(spark):
+    pick = random.Random(8)
+    texts = [" ".join(pick.choices("a b c dd É".split(), k=k)) for k in (0, 1, 4, 5, 6, 9, 40, 300)] + [None, " A  b\n"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    runs = frame.select("doc_id", F.explode(F.split(F.lit("-"), "-")), "text")  # any further column is kept
+    got = {r.doc_id: r.print for r in winnowing.with_fingerprint(runs, "text", "print").collect()}
+    for i, text in enumerate(texts):
+        words = (text or "").lower().split()
+        size, window = winnowing.RUN_WORDS, winnowing.WINDOW
+        first = range(max(len(words) - size + 1, min(len(words), 1)))
+        hashed = [_run_hash(words[at : at + size]) for at in first]
+        kept = []
+        for at in range(max(len(hashed) - window + 1, min(len(hashed), 1))):
+            least = min(hashed[at : at + window])
+            place = max(k for k in range(at, min(at + window, len(hashed))) if hashed[k] == least)
+            if (place, least) not in kept:
+                kept.append((place, least))
+        assert [(~x & (1 << 24) - 1, x >> 24) for x in got[i]] == kept
+
+
+def _run_hash(words):
+    """The top 40 bits of Spark's hash of several strings: each hash is the seed of the next."""
+    seed = 42
+    for word in words:
+        seed = xxhash.xxh64_intdigest(word, seed=seed)
+    return (seed - (1 << 64) if seed >> 63 else seed) >> 24
+
+
+def test_no_documents_have_no_fingerprints(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert winnowing.fingerprint_documents(spark, str(tmp_path)).count() == 0

@@ -18,12 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .ngrams import NgramHasher
-from .tables import read_table
+from .tables import read_table, saved
 
 NGRAM_SIZES = (1, 2, 3)
 HASH_BITS = 15
 # The weights are fitted on at most this many texts of each language.
 ROWS_PER_LANGUAGE = 1_500
+# A language may hold most documents; its texts are chosen in this many parts.
+PARTS = 64
 EPOCHS = 2
 LEARNING_RATE = 0.5
 L1 = 0.02
@@ -105,17 +107,17 @@ def learn_languages(
             yield batch.map(lambda text: np.stack(np.unique(hasher.buckets(text), return_counts=True)).astype(np.uint32).tobytes())
 
     order = F.xxhash64("doc_id")
-    chosen = (
-        known.where("doc_id is not null")
-        .select("doc_id", "lang")
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id")))
-        .where(F.col("place") <= rows_per_language)
-        .select("doc_id", "lang")
-        .distinct()
-    )
+    # The first of each language are among the first of its parts.
+    part = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(PARTS))
+    chosen = known.where("doc_id is not null").select("doc_id", "lang").distinct().withColumn("part", part)
+    for group in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(order, "doc_id"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= rows_per_language)
+    chosen = saved(chosen.select("doc_id", "lang"), "languages")
     rows = (
         known.join(F.broadcast(chosen), ["doc_id", "lang"])
         .select(order.alias("place"), "doc_id", "lang", features("text").alias("features"))
+        .limit(max(1, chosen.count()))  # an id can have several texts
         .toArrow()
         .sort_by([("place", "ascending"), ("doc_id", "ascending"), ("lang", "ascending")])
     )

@@ -28,6 +28,7 @@ HALF_WIDTH = 1.0
 # count falls this many standard deviations short.
 SLACK = 1.6
 FIRST_DISTANCE = 0.1
+TIE_MARGIN = 1.1
 WIDENING = 1.5
 VECTORS_IN_BLOCK = 16_384
 QUERIES_IN_BLOCK = 16_384
@@ -80,7 +81,8 @@ class CollisionIndex:
             found = np.flatnonzero(passed)
             if len(found) >= wanted:
                 last = np.partition(cosine[found], -wanted)[-wanted]
-                needed = np.sqrt(max(0.0, 2 - 2 * last)) + 1e-9
+                # A little wider, so that vectors just as near as the last one are hardly ever missed.
+                needed = TIE_MARGIN * np.sqrt(max(0.0, 2 - 2 * last)) + 1e-9
                 if distance >= min(needed, 2.0):
                     best = found[np.argsort(-cosine[found], kind="stable")[:wanted]]
                     return best, cosine[best]
@@ -96,6 +98,7 @@ def _search_block(vectors: pd.DataFrame, queries: pd.DataFrame, wanted: int) ->
     found = []
     for size, group in vectors.groupby(vectors["unit"].map(len)):
         asked = queries[queries["unit"].map(len) == size]
+        group = group.sort_values("vec_id")  # of equally near vectors the first ones stay
         keys = group["vector_key"].to_numpy()
         index = CollisionIndex(np.stack(group["unit"].to_numpy()))
         for key, query in zip(asked["query_key"], asked["unit"]):
@@ -130,7 +133,7 @@ def nearest_neighbours(
     # A row further down its equals' order of ids can never be among the nearest.
     place = F.row_number().over(Window.partitionBy("vector_key").orderBy("vec_id"))
     equals = rows.select("vector_key", "vec_id").withColumn("place", place).where(F.col("place") <= neighbours + 1)
-    distinct = rows.groupBy("vector_key").agg(F.first("unit").alias("unit"))
+    distinct = rows.groupBy("vector_key").agg(F.first("unit").alias("unit"), F.min("vec_id").alias("vec_id"))
     asked = rows.where(is_query)
     queries = asked.groupBy("vector_key").agg(F.first("unit").alias("unit"))
 
@@ -139,7 +142,7 @@ def nearest_neighbours(
     block = lambda n, salt: F.pmod(F.xxhash64("vector_key", F.lit(salt)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     index = distinct.select(
-        "vector_key", "unit", block(vector_blocks, 1).alias("vectors"),
+        "vector_key", "vec_id", "unit", block(vector_blocks, 1).alias("vectors"),
         every(query_blocks).alias("queries"),
     )
     searches = queries.select(

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +25,8 @@ NGRAM_SIZES = (2, 3, 4)
 HASH_BITS = 18
 # The classifier is fitted on at most this many labelled texts.
 TRAINING_ROWS = 10_000
-# N-grams whose log-count ratio is nearer to zero than this tell the classes
-# apart too little to be fitted.
-LEAST_RATIO = 0.5
+# N-grams that are fitted at once; more take more memory.
+NGRAMS_IN_BLOCK = 2_000_000
 STEPS = 60
 STEP_SIZE = 0.02
 PENALTY = 1e-4
@@ -51,62 +51,89 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Fit a model on ``documents`` (doc_id, text) marked by ``labels`` (doc_id, toxic).
 
-    At most ``training_rows`` labels take part, chosen by a hash of doc_id, so
-    reruns choose the same. Rows with a null doc_id or label are ignored; of
-    contradicting labels the toxic one holds. Without labels of both classes
-    every text later scores the share of toxic labels, 0 if there are none.
+    The naive Bayes ratios come from all labelled texts. The regression is fitted on
+    at most ``training_rows`` of them, chosen by a hash of doc_id, so reruns choose the
+    same. Rows with a null doc_id or label are ignored; of contradicting labels the toxic
+    one holds. Without labels of both classes every text later scores the share of toxic
+    labels, 0 if there are none.
     """
+    hasher = NgramHasher(NGRAM_SIZES, HASH_BITS)
     marked = (
-        labels.where("doc_id is not null and toxic is not null")
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(training_rows)
+        labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     )
-    hasher = NgramHasher(NGRAM_SIZES, HASH_BITS)
+    texts = documents.select("doc_id", "text")
+    counts = _texts_with(hasher, texts.join(marked, "doc_id").select("text", "toxic"))
 
     @F.pandas_udf("binary")
     def features(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield batch.map(lambda text: hasher.distinct(text).tobytes())
 
+    chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
     rows = (
-        documents.select("doc_id", "text")
-        .join(F.broadcast(marked), "doc_id")
+        texts.join(F.broadcast(chosen), "doc_id")
         .select("doc_id", "toxic", features("text").alias("features"))
+        .limit(training_rows)  # an id can have several texts
         .toArrow()
     )
     order = np.argsort(np.asarray(rows["doc_id"]), kind="stable")
     toxic = np.asarray(rows["toxic"], float)[order]
     found = [np.frombuffer(rows["features"][int(i)].as_buffer(), np.uint32) for i in order]
-    return ToxicityModel(hasher, *_fit(found, toxic, 1 << HASH_BITS))
+    return ToxicityModel(hasher, *_fit(found, toxic, counts))
+
+
+def _texts_with(hasher: NgramHasher, texts: DataFrame) -> np.ndarray:
+    """In how many toxic (row 1) and other texts (row 0) each n-gram bucket occurs.
+
+    Each task counts its own texts, so only one count for each bucket and task is shuffled.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, 1 << hasher.bits), np.int64)
+        for batch in batches:
+            for text, toxic in zip(batch.column(0), batch.column(1)):
+                total[int(toxic.as_py() == 1), hasher.distinct(text.as_py())] += 1
+        buckets = np.flatnonzero(total.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (buckets, *total[:, buckets])], ["bucket", "other", "toxic"])
+
+    summed = (
+        texts.mapInArrow(count, "bucket long, other long, toxic long")
+        .groupBy("bucket").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).toArrow()
+    )
+    counts = np.zeros((2, 1 << hasher.bits))
+    counts[:, np.asarray(summed["bucket"], int)] = np.asarray(summed["other"]), np.asarray(summed["toxic"])
+    return counts
 
 
-def _fit(found: list[np.ndarray], toxic: np.ndarray, buckets: int) -> tuple[np.ndarray, float]:
-    rows = len(toxic)
+def _fit(found: list[np.ndarray], toxic: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
+    rows, buckets = len(toxic), counts.shape[1]
     share = float(toxic.mean()) if rows else 0.0
     if share in (0.0, 1.0):
         return np.zeros(buckets, np.float32), 500.0 if share else -500.0
-    in_toxic, in_other = np.ones(buckets), np.ones(buckets)
-    for features, label in zip(found, toxic):
-        (in_toxic if label == 1 else in_other)[features] += 1
+    in_other, in_toxic = counts + 1
     ratio = np.log((in_toxic / in_toxic.sum()) / (in_other / in_other.sum()))
-    ratio[np.abs(ratio) < LEAST_RATIO] = 0.0
-    telling = [x[ratio[x] != 0] for x in found]
-    owner = np.repeat(np.arange(rows), [len(x) for x in telling])
-    feature = np.concatenate(telling)
+    # Whole texts, together about as many n-grams as a block may hold.
+    ends = np.cumsum([len(x) for x in found])
+    cuts = np.searchsorted(ends, np.arange(NGRAMS_IN_BLOCK, ends[-1], NGRAMS_IN_BLOCK)) + 1
+    blocks = [(a, b) for a, b in zip([0, *cuts], [*cuts, rows]) if a < b]
 
     # Full-batch logistic regression with Adam's step sizes.
     weights, mean, spread = (np.zeros(buckets) for _ in range(3))
     intercept = float(np.log(share / (1 - share)))
     for step in range(1, STEPS + 1):
-        odds = intercept + np.bincount(owner, (weights * ratio)[feature], rows)
-        error = 1.0 / (1.0 + np.exp(-np.clip(odds, -500, 500))) - toxic
-        slope = ratio * np.bincount(feature, error[owner], buckets) / rows + PENALTY * weights
+        scaled, slope, missed = weights * ratio, np.zeros(buckets), 0.0
+        for first, last in blocks:
+            feature = np.concatenate(found[first:last])
+            owner = np.repeat(np.arange(last - first, dtype=np.int32), [len(x) for x in found[first:last]])
+            odds = intercept + np.bincount(owner, scaled[feature], last - first)
+            error = 1.0 / (1.0 + np.exp(-np.clip(odds, -500, 500))) - toxic[first:last]
+            slope += np.bincount(feature, error[owner], buckets)
+            missed += float(error.sum())
+        slope = ratio * slope / rows + PENALTY * weights
         mean = 0.9 * mean + 0.1 * slope
         spread = 0.99 * spread + 0.01 * slope**2
         weights -= STEP_SIZE * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
-        intercept -= 0.5 * float(error.mean())
+        intercept -= 0.5 * missed / rows
     return (weights * ratio).astype(np.float32), intercept
 
 

@@ -8,6 +8,8 @@ hash, and the positions tell where.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from .tables import read_table
 
 RUN_WORDS = 5
-WINDOW = 16
+WINDOW = 4
 # Documents whose successors are found in one task.
 ROWS_IN_RANGE = 5_000
 # A kept hash and its position share a bigint: 40 bits and 24 bits.
@@ -74,26 +76,31 @@ def readable(fingerprint: str | Column) -> Column:
     )
 
 
-def with_next(documents: DataFrame, carried: list[str]) -> DataFrame:
-    """Each of ``documents`` (doc_id and the ``carried`` columns) with its successor's columns.
+def with_next(documents: DataFrame, derived: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each of ``documents`` (doc_id, text) with its successor's text and ``derived`` column.
 
     The next document is the one with the next smaller doc_id, and the first
-    follows the last. Equal ids follow each other by a hash of what is carried; a
-    null doc_id comes last. Adds ``next_`` and the name for each carried column.
+    follows the last. Equal ids follow each other by a hash of their text; a null doc_id
+    comes last. ``derive`` adds the derived column, once for each row. The columns of
+    the next document begin with ``next_``. No documents give no rows.
 
     Ranges of ids are sorted apart from each other. The first row of each range is
     lent to the end of the one before, so that every row finds its successor.
     """
-    ranges = max(2, -(-documents.count() // ROWS_IN_RANGE))
+    carried = ["text", derived]
+    rows = documents.count()
+    if not rows:
+        return derive(documents).select("doc_id", *carried, *(F.col(c).alias(f"next_{c}") for c in carried))
+    ranges = max(2, -(-rows // ROWS_IN_RANGE))
     keyed = documents.select(
-        "doc_id", *carried,
+        "doc_id", "text",
         F.coalesce(F.col("doc_id").cast("double"), F.lit(-1e300)).alias("_id"),
-        F.struct(F.coalesce(-F.col("doc_id").cast("decimal(20,0)"), F.lit(1e19).cast("decimal(20,0)")).alias("id"), F.xxhash64(*carried).alias("tie")).alias("_order"),
+        F.struct(F.coalesce(-F.col("doc_id").cast("decimal(20,0)"), F.lit(1e19).cast("decimal(20,0)")).alias("id"), F.xxhash64("text").alias("tie")).alias("_order"),
     )
     cut = QuantileDiscretizer(numBuckets=ranges, inputCol="_id", outputCol="_range", relativeError=0.1 / ranges)
     cuts = cut.fit(keyed.select("_id"))
     ranged = cuts.transform(keyed).drop("_id")
-    firsts = ranged.groupBy("_range").agg(F.min_by(F.struct("doc_id", *carried), "_order").alias("row"))
+    firsts = ranged.groupBy("_range").agg(F.min_by(F.struct("doc_id", "text"), "_order").alias("row"))
     by_range = Window.orderBy(F.desc("_range"))
     before = firsts.select("_range").select(
         F.col("_range").alias("_own"),
@@ -104,8 +111,7 @@ def with_next(documents: DataFrame, carried: list[str]) -> DataFrame:
     )
     follows = Window.partitionBy("_range").orderBy("_lent", "_order")
     return (
-        ranged.withColumn("_lent", F.lit(False))
-        .unionByName(lent, allowMissingColumns=True)
+        derive(ranged.withColumn("_lent", F.lit(False)).unionByName(lent, allowMissingColumns=True))
         .select("*", *(F.lead(c).over(follows).alias(f"next_{c}") for c in carried))
         .where("not _lent")
         .drop("_range", "_order", "_lent")
@@ -118,10 +124,11 @@ def fingerprint_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     The edited copy ends in the beginning of the next document instead of its own
     second half. Returns doc_id, n_chars, edited_sha256, fingerprint,
     edited_fingerprint, near_edited and near_next, the likeness of the document's
-    fingerprint to that of its edited copy and of the next document.
+    fingerprint to that of its edited copy and of the next document. Null texts count
+    as empty; no documents give no rows.
     """
     documents = read_table(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    paired = with_next(with_fingerprint(documents, "text", "print"), ["text", "print"])
+    paired = with_next(documents, "print", lambda rows: with_fingerprint(rows, "text", "print"))
     length = F.length("text")
     half = F.floor(length / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring("next_text", F.lit(1), half))
