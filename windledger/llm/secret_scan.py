@@ -226,16 +226,26 @@ def scan_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mask_secrets(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
-    """The documents with every character of a secret replaced by ``*``."""
-    masked = F.aggregate(
-        "_found",
-        F.col("text"),
-        lambda text, s: F.overlay(
-            text, F.repeat(F.lit("*"), s["end"] - s["start"]), s["start"] + 1, s["end"] - s["start"]
-        ),
-    )
-    return (
-        documents.withColumn("_found", secrets_in())
-        .withColumn("text", F.when(F.size("_found") > 0, masked).otherwise(F.col("text")))
-        .select(documents.columns)
-    )
+    """The documents with every character of a secret replaced by ``*``.
+
+    Null texts stay null, repeated rows stay repeated, and no documents give no rows.
+    """
+    finder = SecretFinder()
+
+    @F.pandas_udf("string")
+    def masked(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            found = finder.find([text or "" for text in batch])
+            yield pd.Series([masked_text(text, spans) if spans else text for text, spans in zip(batch, found)], dtype=object)
+
+    return documents.withColumn("text", masked("text"))
+
+
+def masked_text(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """``text`` with ``*`` for every character in ``spans``, which are ordered by start and may overlap."""
+    parts, at = [], 0
+    for _, start, end in spans:
+        if end > at:
+            parts += [text[at:start], "*" * (end - max(start, at))]
+            at = end
+    return "".join([*parts, text[at:]])

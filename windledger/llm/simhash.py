@@ -189,14 +189,16 @@ def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, base_dir:
     """
     text_hash = F.xxhash64("text")
     found = saved(documents.select("doc_id", text_hash.alias("_hash"), simhash("text").alias("fingerprint")), "simhash")
-    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("_id"), "_hash"))
-    kept = _with_group(found, MAX_DISTANCE).groupBy("group").agg(least.alias("least")).select("least._id", "least._hash")
-    # Rows that repeat both the id and the text are all found by the join.
-    copies = Window.partitionBy("doc_id", "_text").orderBy(F.xxhash64(*documents.columns))
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), "_hash"))
+    kept = _with_group(found, MAX_DISTANCE).groupBy("group").agg(least.alias("least")).select("least.id", "least._hash")
+    # Within one column the documents' own names cannot clash with those used here.
+    rows = documents.select(
+        F.col("doc_id").alias("id"), text_hash.alias("_hash"), F.struct("*").alias("row"), F.xxhash64("*").alias("tie")
+    )
+    # Rows that repeat both the id and the text are all found by the join; one of them stays.
     return (
-        documents.withColumn("_text", text_hash)
-        .join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")), "left_semi")
-        .withColumn("_place", F.row_number().over(copies))
-        .where("_place = 1")
-        .select(documents.columns)
+        rows.join(kept, rows["id"].eqNullSafe(kept["id"]) & (rows["_hash"] == kept["_hash"]), "left_semi")
+        .groupBy("id", "_hash")
+        .agg(F.min_by("row", "tie").alias("row"))
+        .select("row.*")
     )
