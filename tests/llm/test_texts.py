@@ -165,3 +165,8 @@ def _run_hash(words):
 def test_no_documents_have_no_fingerprints(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert winnowing.fingerprint_documents(spark, str(tmp_path)).count() == 0
+
+
+def test_rules_may_hold_any_letter():
+    finder = secret_scan.SecretFinder((secret_scan.Rule("key", "clé: [a-z]+"), secret_scan.Rule("word", "密码[0-9]+")))
+    assert finder.find(["la clé: abc", "cle: abc", "密码77"]) == [[("key", 3, 11)], [], [("word", 0, 4)]]

@@ -100,14 +100,19 @@ def _required(items) -> set[frozenset[str]]:
     return both(options, {_trigrams(s) for s in run})
 
 
+def _indexed(code: int) -> str:
+    """A character as the index holds it: its UTF-8 bytes, ASCII letters in lower case."""
+    return chr(code).encode("utf-8", "surrogatepass").lower().decode("latin-1")
+
+
 def _strings(items) -> set[str] | None:
     """All lower-cased strings that a sequence matches, or None if too many or unknown."""
     found = {""}
     for op, value in items:
         if op is ops.LITERAL:
-            part = {chr(value).lower()}
+            part = {_indexed(value)}
         elif op is ops.IN and all(kind is ops.LITERAL for kind, _ in value):
-            part = {chr(code).lower() for _, code in value}
+            part = {_indexed(code) for _, code in value}
         elif op is ops.SUBPATTERN:
             part = _strings(value[3])
         elif op is ops.BRANCH:
