@@ -9,6 +9,7 @@ zero and so stay silent even in very long texts.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -51,66 +52,56 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Fit a model on ``documents`` (doc_id, text) marked by ``labels`` (doc_id, toxic).
 
-    The naive Bayes ratios come from all labelled texts. The regression is fitted on
-    at most ``training_rows`` of them, chosen by a hash of doc_id, so reruns choose the
-    same. Rows with a null doc_id or label are ignored; of contradicting labels the toxic
-    one holds. Without labels of both classes every text later scores the share of toxic
-    labels, 0 if there are none.
+    At most ``training_rows`` labelled texts take part, chosen by a hash of doc_id, so
+    reruns choose the same. Rows with a null doc_id or label are ignored; of
+    contradicting labels the toxic one holds. Without labels of both classes every text
+    later scores the share of toxic labels, 0 if there are none.
     """
     hasher = NgramHasher(NGRAM_SIZES, HASH_BITS)
     marked = (
-        labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+        labels.where("doc_id is not null and toxic is not null")
+        .groupBy("doc_id")
+        .agg(F.max("toxic").alias("toxic"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(training_rows)
     )
-    texts = documents.select("doc_id", "text")
-    counts = _texts_with(hasher, texts.join(marked, "doc_id").select("text", "toxic"))
 
     @F.pandas_udf("binary")
     def features(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield batch.map(lambda text: hasher.distinct(text).tobytes())
+            yield batch.map(lambda text: _packed(hasher.distinct(text)))
 
-    chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
     rows = (
-        texts.join(F.broadcast(chosen), "doc_id")
+        documents.select("doc_id", "text")
+        .join(F.broadcast(marked), "doc_id")
         .select("doc_id", "toxic", features("text").alias("features"))
         .limit(training_rows)  # an id can have several texts
         .toArrow()
     )
     order = np.argsort(np.asarray(rows["doc_id"]), kind="stable")
     toxic = np.asarray(rows["toxic"], float)[order]
-    found = [np.frombuffer(rows["features"][int(i)].as_buffer(), np.uint32) for i in order]
-    return ToxicityModel(hasher, *_fit(found, toxic, counts))
+    found = [_unpacked(rows["features"][int(i)].as_buffer()) for i in order]
+    del rows
+    return ToxicityModel(hasher, *_fit(found, toxic, 1 << HASH_BITS))
 
 
-def _texts_with(hasher: NgramHasher, texts: DataFrame) -> np.ndarray:
-    """In how many toxic (row 1) and other texts (row 0) each n-gram bucket occurs.
+def _packed(buckets: np.ndarray) -> bytes:
+    """Buckets in order as the small steps between them, which compress well on their way."""
+    return zlib.compress(np.diff(np.sort(buckets), prepend=np.uint32(0)).astype(np.uint32).tobytes(), 1)
 
-    Each task counts its own texts, so only one count for each bucket and task is shuffled.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, 1 << hasher.bits), np.int64)
-        for batch in batches:
-            for text, toxic in zip(batch.column(0), batch.column(1)):
-                total[int(toxic.as_py() == 1), hasher.distinct(text.as_py())] += 1
-        buckets = np.flatnonzero(total.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (buckets, *total[:, buckets])], ["bucket", "other", "toxic"])
-
-    summed = (
-        texts.mapInArrow(count, "bucket long, other long, toxic long")
-        .groupBy("bucket").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).toArrow()
-    )
-    counts = np.zeros((2, 1 << hasher.bits))
-    counts[:, np.asarray(summed["bucket"], int)] = np.asarray(summed["other"]), np.asarray(summed["toxic"])
-    return counts
+def _unpacked(packed: pa.Buffer) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(packed), np.uint32), dtype=np.uint32)
 
 
-def _fit(found: list[np.ndarray], toxic: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
-    rows, buckets = len(toxic), counts.shape[1]
+def _fit(found: list[np.ndarray], toxic: np.ndarray, buckets: int) -> tuple[np.ndarray, float]:
+    rows = len(toxic)
     share = float(toxic.mean()) if rows else 0.0
     if share in (0.0, 1.0):
         return np.zeros(buckets, np.float32), 500.0 if share else -500.0
-    in_other, in_toxic = counts + 1
+    in_toxic, in_other = np.ones(buckets), np.ones(buckets)
+    for features, label in zip(found, toxic):
+        (in_toxic if label == 1 else in_other)[features] += 1
     ratio = np.log((in_toxic / in_toxic.sum()) / (in_other / in_other.sum()))
     # Whole texts, together about as many n-grams as a block may hold.
     ends = np.cumsum([len(x) for x in found])
