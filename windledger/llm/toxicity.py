@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -26,8 +28,9 @@ NGRAM_SIZES = (2, 3, 4)
 HASH_BITS = 18
 # The classifier is fitted on at most this many labelled texts.
 TRAINING_ROWS = 10_000
-# N-grams that are fitted at once; more take more memory.
-NGRAMS_IN_BLOCK = 2_000_000
+# N-grams that each thread of the fit takes at once; more take more memory.
+NGRAMS_IN_BLOCK = 1_000_000
+FIT_THREADS = 4
 STEPS = 60
 STEP_SIZE = 0.02
 PENALTY = 1e-4
@@ -94,37 +97,74 @@ def _unpacked(packed: pa.Buffer) -> np.ndarray:
     return np.cumsum(np.frombuffer(zlib.decompress(packed), np.uint32), dtype=np.uint32)
 
 
+class _Block:
+    """The n-grams of some texts, once by text and once by n-gram.
+
+    Each step of the fit then only adds up neighbours.
+    """
+
+    def __init__(self, found: list[np.ndarray]):
+        lengths = np.array([len(x) for x in found])
+        self.rows = len(found)
+        self.by_text = np.concatenate(found)
+        self.texts = np.flatnonzero(lengths)
+        self.text_starts = (np.cumsum(lengths) - lengths)[self.texts]
+        order = np.argsort(self.by_text, kind="stable")
+        self.by_ngram = np.repeat(np.arange(self.rows, dtype=np.int32), lengths)[order]
+        self.ngrams, self.ngram_starts = np.unique(self.by_text[order], return_index=True)
+
+    def sum_of_texts(self, of_ngrams: np.ndarray) -> np.ndarray:
+        """For each text, the sum of ``of_ngrams`` over the n-grams it holds."""
+        total = np.zeros(self.rows)
+        if len(self.texts):
+            total[self.texts] = np.add.reduceat(of_ngrams[self.by_text], self.text_starts)
+        return total
+
+    def add_to_ngrams(self, total: np.ndarray, of_texts: np.ndarray) -> None:
+        """Add to each n-gram's ``total`` the sum of ``of_texts`` over the texts that hold it."""
+        if len(self.ngrams):
+            total[self.ngrams] += np.add.reduceat(of_texts[self.by_ngram], self.ngram_starts)
+
+
 def _fit(found: list[np.ndarray], toxic: np.ndarray, buckets: int) -> tuple[np.ndarray, float]:
     rows = len(toxic)
     share = float(toxic.mean()) if rows else 0.0
     if share in (0.0, 1.0):
         return np.zeros(buckets, np.float32), 500.0 if share else -500.0
-    in_toxic, in_other = np.ones(buckets), np.ones(buckets)
-    for features, label in zip(found, toxic):
-        (in_toxic if label == 1 else in_other)[features] += 1
-    ratio = np.log((in_toxic / in_toxic.sum()) / (in_other / in_other.sum()))
     # Whole texts, together about as many n-grams as a block may hold.
     ends = np.cumsum([len(x) for x in found])
     cuts = np.searchsorted(ends, np.arange(NGRAMS_IN_BLOCK, ends[-1], NGRAMS_IN_BLOCK)) + 1
-    blocks = [(a, b) for a, b in zip([0, *cuts], [*cuts, rows]) if a < b]
+    spans = [(a, b) for a, b in zip([0, *cuts], [*cuts, rows]) if a < b]
+    blocks = [(_Block(found[a:b]), toxic[a:b]) for a, b in spans]
+    in_toxic, in_other = np.ones(buckets), np.ones(buckets)
+    for block, labels in blocks:
+        block.add_to_ngrams(in_toxic, labels)
+        block.add_to_ngrams(in_other, 1 - labels)
+    ratio = np.log((in_toxic / in_toxic.sum()) / (in_other / in_other.sum()))
+
+    def error_of(part: tuple[_Block, np.ndarray], scaled: np.ndarray, intercept: float) -> tuple[np.ndarray, float]:
+        block, labels = part
+        odds = intercept + block.sum_of_texts(scaled)
+        error = 1.0 / (1.0 + np.exp(-np.clip(odds, -500, 500))) - labels
+        slope = np.zeros(buckets)
+        block.add_to_ngrams(slope, error)
+        return slope, float(error.sum())
 
     # Full-batch logistic regression with Adam's step sizes.
     weights, mean, spread = (np.zeros(buckets) for _ in range(3))
     intercept = float(np.log(share / (1 - share)))
-    for step in range(1, STEPS + 1):
-        scaled, slope, missed = weights * ratio, np.zeros(buckets), 0.0
-        for first, last in blocks:
-            feature = np.concatenate(found[first:last])
-            owner = np.repeat(np.arange(last - first, dtype=np.int32), [len(x) for x in found[first:last]])
-            odds = intercept + np.bincount(owner, scaled[feature], last - first)
-            error = 1.0 / (1.0 + np.exp(-np.clip(odds, -500, 500))) - toxic[first:last]
-            slope += np.bincount(feature, error[owner], buckets)
-            missed += float(error.sum())
-        slope = ratio * slope / rows + PENALTY * weights
-        mean = 0.9 * mean + 0.1 * slope
-        spread = 0.99 * spread + 0.01 * slope**2
-        weights -= STEP_SIZE * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
-        intercept -= 0.5 * missed / rows
+    with ThreadPoolExecutor(FIT_THREADS) as threads:
+        for step in range(1, STEPS + 1):
+            one = partial(error_of, scaled=weights * ratio, intercept=intercept)
+            slope, missed = np.zeros(buckets), 0.0
+            for part_slope, part_missed in threads.map(one, blocks):
+                slope += part_slope
+                missed += part_missed
+            slope = ratio * slope / rows + PENALTY * weights
+            mean = 0.9 * mean + 0.1 * slope
+            spread = 0.99 * spread + 0.01 * slope**2
+            weights -= STEP_SIZE * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
+            intercept -= 0.5 * missed / rows
     return (weights * ratio).astype(np.float32), intercept
 
 
