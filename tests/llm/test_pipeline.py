@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from windledger.llm import bpe, secret_scan
+from windledger.llm import bpe, mixing, secret_scan
 
 WORDS = "river stone garden morning window letter bridge harbour winter silver music paper ink lamp".split()
 
@@ -47,6 +47,28 @@ def test_pipeline_keeps_clean_documents_once_and_masked(spark, tmp_path):
     assert sum(r.doc_id == 301 for r in out) == 1
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of vocabularies")
+def test_tokens_keep_the_training_order_over_several_files(spark, tmp_path):
+    pick = random.Random(2)
+    rows = [(i, " ".join(pick.choices(WORDS, k=1 + i % 40)), "abc"[i % 3], f"own {i}") for i in range(300)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, position string")
+    mixed = mixing.mix_sources(documents.drop("position")).select("doc_id", "positions").collect()
+    expected = [i for _, i in sorted((at, r.doc_id) for r in mixed for at in r.positions)]
+
+    ordered = mixing.in_training_order(spark, documents, "")
+    assert ordered.columns == documents.columns
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        ordered.write.parquet(f"{tmp_path}/mixed")
+    finally:
+        spark.conf.set(coalesce, before)
+    assert len(list(tmp_path.glob("mixed/*.parquet"))) > 2
+    tokens = bpe.tokenize(spark, spark.read.parquet(f"{tmp_path}/mixed"), "")
+    assert [r.doc_id for r in tokens.orderBy("position").collect()] == expected
+
+
 def test_masking_takes_time_in_line_with_the_text():
     text = "password = hunter2hunter2 " * 100_000
     began = time.monotonic()

@@ -255,8 +255,13 @@ def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
     """The documents as training input: position, doc_id, source, n_tokens and the token ids.
 
-    Training reads the rows by position, and those at the same position by doc_id.
+    ``documents`` must be read from files that were written in training order. Spark
+    does not read files back in that order, so each row's position tells its place: the
+    number of the part, the file and the row in it. Training reads the rows by position.
     """
-    return documents.select("position", "doc_id", "source", encode(load_codec()).alias("token_ids")).select(
-        "position", "doc_id", "source", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids"
-    )
+    file = documents.metadataColumn("_metadata")
+    part = F.regexp_extract(file["file_name"], r"^part-(\d+)", 1).try_cast("long")
+    position = F.struct(part.alias("part"), file["file_name"].alias("file"), file["row_index"].alias("row"))
+    return documents.select(
+        position.alias("position"), "doc_id", "source", encode(load_codec()).alias("token_ids")
+    ).select("position", "doc_id", "source", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
