@@ -216,3 +216,24 @@ def test_status_of_each_generator(spark):
     assert got == {
         1: ("ok", 1), 2: ("no_overlap", 0), 5: ("no_location", 0), 6: ("all_excluded", 0), 7: ("no_location", 0),
     }
+
+
+def test_readings_left_after_each_stage(spark):
+    from windledger.operators.status import stage_counts
+
+    # Farm 1: 6 rows at 5 times, all paired. 00:30 is first, 01:00 repeats its 5 MW, 01:30 is in an
+    # accepted bid, 02:00 repeats the capacity of 10 MW and stays, 02:30 has no value.
+    # Farm 3 pairs under its smaller mapping, as the greater one's station observed nothing.
+    # Farm 5 only ever sent a time that cannot be read; farm 6 sent nothing.
+    base = _fleet(spark)
+    more = spark.createDataFrame([(5, "U5", "Mute", 1.0, None), (6, "U6", "New", 1.0, None)], base.wind_generator.schema)
+    junk = spark.createDataFrame([(5, "soon", 1.0, 50)], base.gen_metered_data.schema)
+    src = base.with_tables(
+        wind_generator=base.wind_generator.union(more), gen_metered_data=base.gen_metered_data.union(junk)
+    )
+    assert _rows(stage_counts(src, CFG, build_history(src, CFG))) == [
+        (1, 6, 5, 5, 3, 2, 2),
+        (2, 2, 2, 1, 1, 1, 1),
+        (3, 1, 1, 1, 1, 1, 1),
+        (5, 0, 0, 0, 0, 0, 0),
+    ]

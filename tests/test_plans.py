@@ -43,6 +43,15 @@ def test_history_reads_each_fact_table_once(spark, data_root):
         assert sum(f"{table}.parquet" in line for line in scans) == 1, table
 
 
+def test_status_reports_build_the_paired_series_once(spark, data_root):
+    for report in (history.extraction_status, history.cleaning_stage_counts):
+        plan = _plan(report(spark, os.path.join(data_root, "sf0.001"), RunConfig()))
+        scans = [line for line in plan.splitlines() if "FileScan" in line]
+        reads = lambda table: sum(f"{table}.parquet" in line for line in scans)
+        # The meter table is read once more for the generators without any pair.
+        assert (reads("gen_metered_data"), reads("vactweather"), reads("weather_frcst_data")) == (2, 1, 1)
+
+
 def test_history_start_is_pushed_to_the_meter_scan(spark, data_root):
     plan = _plan(steps.metered_output(spark, os.path.join(data_root, "sf0.001")))
     assert "GreaterThanOrEqual(metered_datetime,2011-01-01)" in plan

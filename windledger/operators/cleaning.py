@@ -122,20 +122,21 @@ def flatline_keep(position: str = "position", prev: str = "prev_gen_mw") -> F.Co
     return (F.col(position) == 1) | (gen_mw != F.col(prev)) | (gen_mw == F.col("capacity"))
 
 
+def number_in_order(series: DataFrame, keys=("gen_id",)) -> DataFrame:
+    """``series`` with position and prev_gen_mw, the columns that :func:`flatline_keep` looks at."""
+    in_order = Window.partitionBy(*keys).orderBy("datetime")
+    return series.withColumns(
+        {"position": F.row_number().over(in_order), "prev_gen_mw": F.lag("gen_mw").over(in_order)}
+    )
+
+
 def drop_flatlines(series: DataFrame, keys=("gen_id",)) -> DataFrame:
     """Rows of a de-duplicated output series that pass :func:`flatline_keep`.
 
     ``series`` needs ``datetime``, ``gen_mw`` and ``capacity``; time gaps are
     ignored, only the previous row in time order counts.
     """
-    in_order = Window.partitionBy(*keys).orderBy("datetime")
-    return (
-        series.withColumns(
-            {"position": F.row_number().over(in_order), "prev_gen_mw": F.lag("gen_mw").over(in_order)}
-        )
-        .filter(flatline_keep())
-        .drop("position", "prev_gen_mw")
-    )
+    return number_in_order(series, keys).filter(flatline_keep()).drop("position", "prev_gen_mw")
 
 
 def remove_periods(series: DataFrame, periods: DataFrame) -> DataFrame:
