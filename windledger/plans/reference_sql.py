@@ -633,6 +633,7 @@ MONTHLY_CLEAN_YIELD = _WITH + """
 SELECT d.gen_id, d.month, d.n_readings, coalesce(c.n, 0) AS n_clean,
        coalesce(c.n, 0) / d.n_readings AS clean_share
 FROM d LEFT JOIN c ON c.gen_id = d.gen_id AND c.month = d.month
+WHERE d.gen_id IN (SELECT gen_id FROM active)
 """
 
 GENERATOR_AVAILABILITY = _WITH + """

@@ -483,7 +483,8 @@ def monthly_clean_yield(spark: SparkSession, base_dir: str, cfg: RunConfig | Non
     """Per generator and month: de-duplicated readings, clean rows, and the share kept.
 
     A falling share points at feed outages, stuck meters or heavy curtailment
-    in that month; the stage counts say which.
+    in that month; the stage counts say which. Retired generators have no
+    clean history and are left out.
     """
     cfg = _cfg(cfg)
     src = read_parquet_sources(spark, base_dir)
@@ -493,7 +494,8 @@ def monthly_clean_yield(spark: SparkSession, base_dir: str, cfg: RunConfig | Non
         F.count(F.lit(1)).alias("n_readings")
     )
     clean = st.final.groupBy("gen_id", month).agg(F.count(F.lit(1)).alias("n_clean"))
-    joined = dedup.join(clean, ["gen_id", "month"], "left")
+    active = cat.active_generators(src.wind_generator, cfg)
+    joined = dedup.join(active, "gen_id", "left_semi").join(clean, ["gen_id", "month"], "left")
     n_clean = F.coalesce(F.col("n_clean"), F.lit(0)).cast("long")
     return joined.select(
         "gen_id", "month", "n_readings", n_clean.alias("n_clean"),
