@@ -126,6 +126,18 @@ def test_long_chains_are_ordered(spark):
         seen.add((row.conv_id, row.call_id))
 
 
+def test_each_call_is_placed_after_those_it_needs(spark):
+    needs = lambda i: f'{{"x":{{"$result":"{i}"}}}}'
+    calls = [(1, "a", 1, "add", needs("c")), (1, "b", 2, "add", "{}"), (1, "c", 3, "add", needs("b"))]
+    calls += [(1, "d", 4, "add", needs("e")), (1, "e", 5, "add", needs("d")), (1, "b", None, "add", "{}")]
+    calls += [(2, "b", 3000, "add", needs("a")), (2, "a", 1, "add", '{"y":1}')]
+    rows = _linked(spark, calls, [(1, "q", 1, "r", "-")]).orderBy("conv_id", "place").collect()
+    assert [(r.place, r.call_id) for r in rows] == [
+        (None, "q"), (1, "b"), (2, "b"), (3, "c"), (4, "a"), (5, "d"), (6, "e"), (1, "a"), (2, "b")
+    ]
+    assert json.loads(rows[-2].linked)["problems"] == rows[-2].problems == ["no result", "unknown y"]
+
+
 def test_no_calls_and_results(spark):
     assert _linked(spark, [], []).count() == 0
 

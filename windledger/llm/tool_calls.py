@@ -2,7 +2,8 @@
 
 Calls and results meet by conversation and identifier, the arguments are checked
 against the tool's schema, calls are put after those whose results they use, and
-each linked call is written as canonical JSON: no spaces, keys in order.
+each linked call is written as canonical JSON: no spaces, keys in order. The JSON
+tells what is wrong with a call, and each call's place tells where it is put.
 """
 
 from __future__ import annotations
@@ -81,6 +82,19 @@ def _numbered(rows: DataFrame, *columns: str) -> DataFrame:
     return sequence_context(known, CALL, "order", bucket=turns, position_col="nth").drop("order")
 
 
+def _placed(calls: DataFrame, levels: DataFrame) -> DataFrame:
+    """The place of each of ``calls`` in its conversation: by level, then by turn, circles last."""
+    last = F.lit(1 << 30)
+    level = F.when(F.col("waits"), F.coalesce("level", last)).otherwise(0)
+    turns = F.coalesce(F.floor(F.col("turn") / _TURNS), F.lit(-(1 << 60)))
+    ordered = calls.select(*CALL, "nth", "turn").join(levels, CALL, "left").select(
+        *CALL, "nth", F.struct(level.alias("level"), "turn", "call_id", "nth").alias("order"),
+        F.struct(level.alias("level"), turns.alias("turns")).alias("turns"),
+    )
+    places = sequence_context(ordered, ["conv_id"], "order", bucket=F.col("turns"), position_col="place")
+    return places.select(*CALL, "nth", "place")
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
     """Every call of ``calls`` with its result, and every result without a call.
 
@@ -88,12 +102,13 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     ``results`` has conv_id, call_id, turn and result (text); ``schemas`` has tool,
     field, type and required, a few rows for each tool.
 
-    Returns conv_id, call_id, nth, turn, tool, level, problems (empty if all is well) and
-    linked, the canonical JSON. If calls or results repeat an identifier, the nth call by
-    turn goes with the nth result, and ``problems`` marks all but the first. Sorting by
-    level and turn puts each call after those it needs; level is above 0 only in
+    Returns conv_id, call_id, nth, turn, tool, level, place, problems (empty if all is well)
+    and linked, the canonical JSON, which holds the problems too. If calls or results repeat
+    an identifier, the nth call by turn goes with the nth result, and ``problems`` marks all
+    but the first. ``place`` counts the calls of a conversation from 1, each after those it
+    needs and otherwise by turn; results without a call have none. Level is above 0 only in
     conversations where a call needs one of the same or a later turn, and null for calls
-    that wait for each other. Arguments that are no valid JSON stay as text. Rows with a
+    that wait for each other; these come last. Arguments that are no valid JSON stay as text. Rows with a
     null conv_id or call_id are left out; without calls and results there are no rows.
     """
     fields = schemas.groupBy("tool").agg(F.array_sort(F.collect_set(F.struct("field", "type", "required"))).alias("schema"))
@@ -108,6 +123,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     # Where calls only need those of earlier turns, the turns are an order already.
     tangled = needs.where("exists and not coalesce(first_turn < turn, false)").select("conv_id").distinct()
     levels = call_levels(needs.where("exists").join(tangled, "conv_id", "left_semi").select(*CALL, "needed_id"))
+    levels = levels.withColumn("waits", F.lit(True))
     is_object = F.coalesce(F.schema_of_variant("json").startswith("OBJECT"), F.lit(False))
     arguments = F.when(is_object, F.col("json").cast("map<string,variant>"))
     problem = lambda condition, text: F.when(condition, F.array(F.lit(text))).otherwise(F.array().cast("array<string>"))
@@ -116,18 +132,20 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         parsed.withColumn("map", arguments)
         .withColumn("is_call", F.lit(True))
         .join(fields, "tool", "left")
-        .join(levels.withColumn("waits", F.lit(True)), CALL, "left")
+        .join(levels, CALL, "left")
+        .join(_placed(parsed, levels), [*CALL, "nth"], "left")
         .join(lost, CALL, "left")
         .join(answers, [*CALL, "nth"], "full")
     )
     is_call, is_result = F.col("is_call").isNotNull(), F.col("is_result").isNotNull()
     repeated = F.col("nth") > 1
-    return joined.select(
+    checked = joined.select(
         *CALL,
         "nth",
         F.coalesce("turn", "result_turn").alias("turn"),
         "tool",
         F.when(F.col("waits"), F.col("level")).when(is_call, 0).alias("level"),
+        "place",
         F.concat(
             problem(~is_call & ~repeated, "no call"),
             problem(~is_result, "no result"),
@@ -140,8 +158,11 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
             problem(is_call & F.col("map").isNull(), "arguments are no object"),
             F.coalesce(_problems(F.col("map"), F.col("schema")), F.array().cast("array<string>")),
         ).alias("problems"),
-        F.to_json(F.struct(
-            F.coalesce("json", F.col("arguments").cast("variant")).alias("arguments"),
-            F.col("call_id").alias("id"), F.col("tool").alias("name"), "result",
-        )).alias("linked"),
+        F.coalesce("json", F.col("arguments").cast("variant")).alias("json"),
+        "result",
     )
+    linked = F.to_json(F.struct(
+        F.col("json").alias("arguments"), F.col("call_id").alias("id"), F.col("tool").alias("name"),
+        F.when(F.size("problems") > 0, F.col("problems")).alias("problems"), "result",
+    ))
+    return checked.withColumn("linked", linked).drop("json", "result")
