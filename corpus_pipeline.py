@@ -1,8 +1,8 @@
 """From raw documents to token ids in training order.
 
 Each stage takes all that the one before kept and is written as Parquet before the
-next begins. All but the last return the columns of the documents. Mixing writes its
-rows in training order, and the token ids carry each row's place in it.
+next begins. All but the last return the columns of the documents. Mixing adds each row's
+position and writes the rows in training order; the token ids carry their place in it.
 """
 
 from __future__ import annotations

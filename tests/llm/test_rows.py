@@ -51,6 +51,13 @@ def test_mix_meets_targets_and_the_schedule(spark):
     assert mixing.mix_sources(documents.limit(0)).count() == 0
 
 
+def test_mixed_sources_come_in_training_order(spark):
+    rows = [(i, "word " * (1 + i * 37 % 400), "abc"[i % 3]) for i in range(500)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    order = [(r.positions[0] if r.positions else 2.0, r.doc_id) for r in mixed]
+    assert len(order) == 500 and order == sorted(order)
+
+
 def test_training_order_outlasts_files(spark):
     rows = [(i, "word " * (1 + i * 37 % 400), "late" if i % 2 else "early") for i in range(3000)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string")

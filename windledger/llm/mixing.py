@@ -88,7 +88,17 @@ def source_targets(sizes: DataFrame, schedules: tuple[tuple[float, ...], ...] =
 
 
 def mix_sources(documents: DataFrame, schedules: tuple[tuple[float, ...], ...] = SCHEDULES) -> DataFrame:
-    """``documents`` (doc_id, text, source) with what the mix takes of each.
+    """``documents`` (doc_id, text, source) with what the mix takes of each, in training order.
+
+    The rows are range-partitioned and sorted by the moment training first reads them;
+    documents that the mix does not take come last. For the columns see :func:`_taken`.
+    """
+    first = F.try_element_at("positions", F.lit(1)).asc_nulls_last()
+    return _taken(documents, schedules).repartitionByRange(first, "doc_id").sortWithinPartitions(first, "doc_id")
+
+
+def _taken(documents: DataFrame, schedules: tuple[tuple[float, ...], ...]) -> DataFrame:
+    """What the mix takes of each of ``documents``, in no order.
 
     Adds, in place of columns of the same names, size (words), source_size,
     target (words to take from the source), taken (size times the number of
@@ -136,11 +146,15 @@ def in_training_order(spark: SparkSession, documents: DataFrame, base_dir: str)
     """The documents as the mix takes them, repeats as rows of their own, sorted by their position in training.
 
     Written as they are, the rows keep this order in the names of the files and within
-    each file.
+    each file. They also hold it as ``position``, from 0 to 1, unless the documents have a
+    column of that name themselves.
     """
     # Within one column the documents' own names cannot clash with those of the mix.
     rows = documents.select("doc_id", "text", "source", F.struct("*").alias("row"))
     # A source without any word has no target; its documents are taken once.
     times = F.when(F.col("source_size") > 0, F.col("positions")).otherwise(F.slice("positions", 1, 1))
-    placed = mix_sources(rows).select("doc_id", "row", F.explode(times).alias("position"))
-    return placed.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id").select("row.*")
+    placed = _taken(rows, SCHEDULES).select("doc_id", "row", F.explode(times).alias("position"))
+    own = "position" in map(str.lower, documents.columns)
+    return placed.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id").select(
+        "row.*", *([] if own else ["position"])
+    )
