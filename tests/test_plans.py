@@ -60,3 +60,10 @@ def test_history_start_is_pushed_to_the_meter_scan(spark, data_root):
 def test_shuffle_partitions_follow_the_input_size(spark, data_root):
     n = size_shuffles(spark, os.path.join(data_root, "sf0.001", "gen_metered_data.parquet"))
     assert n is None or n >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_tasks_take_no_more_of_a_larger_input(spark, tmp_path):
+    spark.range(10).write.parquet(f"{tmp_path}/readings.parquet")
+    size_shuffles(spark, f"{tmp_path}/readings.parquet")
+    for bytes_in_task in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+        assert int(spark.conf.get(bytes_in_task)) <= 32 << 20
