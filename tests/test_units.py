@@ -90,5 +90,10 @@ def test_backtest_knows_only_earlier_days(spark, base):
     assert scores == [(1, 1, 1, 6.0, 6.0, 6.0), (1, 4, 1, 6.0, 6.0, 6.0)]
 
 
+def test_backtest_pairs_readings_once(spark, base):
+    plan = power_forecasts.power_forecast_backtest(spark, base, cfg=CFG)._jdf.queryExecution().executedPlan().toString()
+    assert "gen_metered_data" not in plan  # what follows reads the written history
+
+
 def test_steady_wind_has_no_correlation(spark, base):
     assert _sorted(reports.wind_output_correlation(spark, base, CFG)) == [(1, 3, None)]

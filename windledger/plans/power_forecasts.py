@@ -67,7 +67,11 @@ def power_forecast_backtest(
     """
     src = read_parquet_sources(spark, base_dir)
     stages = build_history(src, cfg or RunConfig())
-    history = written(stages.final.where("gen_mw is not null").select("gen_id", "datetime", "ws", "gen_mw"), "clean")
+    history = written(
+        stages.final.where("gen_mw is not null").select("gen_id", "loc_id", "datetime", "ws", "gen_mw"), "clean"
+    )
+    # Every reading names the location of its generator's mapping, so it is not chosen again.
+    chosen = history.select("gen_id", "loc_id").distinct()
     issued = (
         src.weather_frcst_data.where("target_datetime > frcst_datetime")
         .groupBy("loc_id", "target_datetime", "frcst_datetime")
@@ -76,32 +80,31 @@ def power_forecast_backtest(
         .where("ws is not null")
     )
     pairs = (
-        issued.join(stages.chosen.select("gen_id", "loc_id"), "loc_id")
-        .join(history.drop("ws"), ["gen_id", "datetime"])
-        .select("gen_id", _bin(bin_width), F.to_date("frcst_datetime").alias("day"), "frcst_datetime", "datetime", "gen_mw")
+        issued.join(chosen, "loc_id")
+        .join(history.drop("ws", "loc_id"), ["gen_id", "datetime"])
+        .select(
+            "gen_id", _bin(bin_width), F.to_date("frcst_datetime").alias("day"), F.col("frcst_datetime").alias("at"),
+            whole_hours_between("frcst_datetime", "datetime").cast("int").alias("lead_hour"), "gen_mw",
+        )
     )
     # Each day's sums count from the next day on; forecasts of a day see all sums up to theirs.
     sums = history.where("ws is not null").groupBy(
         "gen_id", _bin(bin_width), F.date_add(F.to_date("datetime"), 1).alias("day")
     ).agg(F.sum("gen_mw").alias("mw"), F.count("*").alias("n"))
     by_day = Window.partitionBy("gen_id", "bin").orderBy("day").rangeBetween(Window.unboundedPreceding, 0)
-    expected = (
-        pairs.unionByName(sums, allowMissingColumns=True)
-        .withColumn("expected", F.sum("mw").over(by_day) / F.sum("n").over(by_day))
-        .where("frcst_datetime is not null and expected is not null")
-    )
-    # The last output at each issue, found the same way.
+    # The last output at each issue is found the same way, in rows dealt out once for both.
     seen = history.select("gen_id", F.col("datetime").alias("at"), F.col("gen_mw").alias("last_mw"))
     by_time = Window.partitionBy("gen_id").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     scored = (
-        expected.withColumn("at", F.col("frcst_datetime")).unionByName(seen, allowMissingColumns=True)
+        pairs.unionByName(sums, allowMissingColumns=True)
+        .unionByName(seen, allowMissingColumns=True)
+        .repartition("gen_id")
+        .withColumn("expected", F.sum("mw").over(by_day) / F.sum("n").over(by_day))
         .withColumn("last_mw", F.last("last_mw", ignorenulls=True).over(by_time))
-        .where("frcst_datetime is not null")
+        .where("lead_hour is not null and expected is not null")
     )
     error = F.col("expected") - F.col("gen_mw")
-    return scored.groupBy(
-        "gen_id", whole_hours_between("frcst_datetime", "datetime").cast("int").alias("lead_hour")
-    ).agg(
+    return scored.groupBy("gen_id", "lead_hour").agg(
         F.count("*").alias("n"),
         F.avg(F.abs(error)).alias("mae_mw"),
         F.avg(error).alias("bias_mw"),
