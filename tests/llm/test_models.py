@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from windledger.llm import language, toxicity, url_filter
 
 
@@ -79,3 +81,9 @@ def test_training_rows_stay_within_their_bound(spark, monkeypatch):
     toxicity.learn_toxicity(documents, labels, training_rows=10)
     language.learn_languages(documents, rows_per_language=10)
     assert sizes[0] <= 10 and sizes[1] <= 10
+
+
+def test_the_toxicity_fit_holds_its_ngrams_once():
+    found = [np.array([1, 2, 3], np.uint32), np.array([2, 5], np.uint32), np.array([], np.uint32)]
+    weights, _ = toxicity._fit(found, np.array([1.0, 0.0, 0.0]), 8)
+    assert found == [] and weights[1] > 0 > weights[5]

@@ -127,6 +127,7 @@ class _Block:
 
 
 def _fit(found: list[np.ndarray], toxic: np.ndarray, buckets: int) -> tuple[np.ndarray, float]:
+    """Weights and intercept from the n-grams ``found`` in each text. Empties ``found`` on the way."""
     rows = len(toxic)
     share = float(toxic.mean()) if rows else 0.0
     if share in (0.0, 1.0):
@@ -135,7 +136,11 @@ def _fit(found: list[np.ndarray], toxic: np.ndarray, buckets: int) -> tuple[np.n
     ends = np.cumsum([len(x) for x in found])
     cuts = np.searchsorted(ends, np.arange(NGRAMS_IN_BLOCK, ends[-1], NGRAMS_IN_BLOCK)) + 1
     spans = [(a, b) for a, b in zip([0, *cuts], [*cuts, rows]) if a < b]
-    blocks = [(_Block(found[a:b]), toxic[a:b]) for a, b in spans]
+    blocks = []
+    for a, b in reversed(spans):
+        blocks.append((_Block(found[a:b]), toxic[a:b]))
+        del found[a:]  # the block holds them now
+    blocks.reverse()
     in_toxic, in_other = np.ones(buckets), np.ones(buckets)
     for block, labels in blocks:
         block.add_to_ngrams(in_toxic, labels)
