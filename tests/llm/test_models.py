@@ -1,6 +1,7 @@
 """Toxicity, languages and URLs: held-out accuracy and odd rows. All texts are made up for the tests."""
 
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -87,3 +88,15 @@ def test_the_toxicity_fit_holds_its_ngrams_once():
     found = [np.array([1, 2, 3], np.uint32), np.array([2, 5], np.uint32), np.array([], np.uint32)]
     weights, _ = toxicity._fit(found, np.array([1.0, 0.0, 0.0]), 8)
     assert found == [] and weights[1] > 0 > weights[5]
+
+
+def test_the_toxicity_fit_takes_little_more_than_its_ngrams():
+    found = [np.arange(i % 7, 60_000, 7, dtype=np.uint32) for i in range(1000)]
+    held = sum(x.nbytes for x in found)
+    tracemalloc.start()
+    try:
+        toxicity._fit(found, np.arange(1000) % 2.0, 1 << 16)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * held

@@ -29,7 +29,7 @@ HASH_BITS = 18
 # The classifier is fitted on at most this many labelled texts.
 TRAINING_ROWS = 10_000
 # N-grams that each thread of the fit takes at once; more take more memory.
-NGRAMS_IN_BLOCK = 1_000_000
+NGRAMS_IN_BLOCK = 250_000
 FIT_THREADS = 4
 STEPS = 60
 STEP_SIZE = 0.02
@@ -98,32 +98,24 @@ def _unpacked(packed: pa.Buffer) -> np.ndarray:
 
 
 class _Block:
-    """The n-grams of some texts, once by text and once by n-gram.
-
-    Each step of the fit then only adds up neighbours.
-    """
+    """The n-grams of some texts, each text after the other, held once."""
 
     def __init__(self, found: list[np.ndarray]):
-        lengths = np.array([len(x) for x in found])
-        self.rows = len(found)
-        self.by_text = np.concatenate(found)
-        self.texts = np.flatnonzero(lengths)
-        self.text_starts = (np.cumsum(lengths) - lengths)[self.texts]
-        order = np.argsort(self.by_text, kind="stable")
-        self.by_ngram = np.repeat(np.arange(self.rows, dtype=np.int32), lengths)[order]
-        self.ngrams, self.ngram_starts = np.unique(self.by_text[order], return_index=True)
+        self.lengths = np.array([len(x) for x in found])
+        self.ngrams = np.concatenate(found)
+        self.texts = np.flatnonzero(self.lengths)
+        self.text_starts = (np.cumsum(self.lengths) - self.lengths)[self.texts]
 
     def sum_of_texts(self, of_ngrams: np.ndarray) -> np.ndarray:
         """For each text, the sum of ``of_ngrams`` over the n-grams it holds."""
-        total = np.zeros(self.rows)
+        total = np.zeros(len(self.lengths))
         if len(self.texts):
-            total[self.texts] = np.add.reduceat(of_ngrams[self.by_text], self.text_starts)
+            total[self.texts] = np.add.reduceat(of_ngrams[self.ngrams], self.text_starts)
         return total
 
     def add_to_ngrams(self, total: np.ndarray, of_texts: np.ndarray) -> None:
         """Add to each n-gram's ``total`` the sum of ``of_texts`` over the texts that hold it."""
-        if len(self.ngrams):
-            total[self.ngrams] += np.add.reduceat(of_texts[self.by_ngram], self.ngram_starts)
+        total += np.bincount(self.ngrams, np.repeat(of_texts, self.lengths), len(total))
 
 
 def _fit(found: list[np.ndarray], toxic: np.ndarray, buckets: int) -> tuple[np.ndarray, float]:
