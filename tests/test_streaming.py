@@ -7,9 +7,10 @@ import os
 
 from windledger import streaming
 from windledger.config import RunConfig
+from windledger.sinks.snapshots import SnapshotStore
 from windledger.sources import source_schema
 
-from .builders import calendar_rows, ts
+from .builders import calendar_rows, make_sources, ts
 
 CFG = RunConfig(as_of=dt.datetime(2020, 1, 1))
 
@@ -89,3 +90,19 @@ def test_constraint_before_first_acceptance_still_counts(spark, scratch):
         ("U1", ts("2011-01-05 01:00:00"), "constraint"),
         ("U1", ts("2011-01-05 02:30:00"), "acceptance"),
     ]
+
+
+def test_meter_log_gains_one_file_for_each_generator_and_batch(spark, scratch):
+    landing, log = os.path.join(scratch, "landing"), os.path.join(scratch, "log")
+    rows = [(g, f"2011-01-05 {h:02d}:00:00", float(h), 20 * g + h) for g in (1, 2) for h in range(20)]
+    static = make_sources(spark, wind_generator=[(1, "A", "A", 50.0, None), (2, "B", "B", 50.0, None)], gen_metered_data=[])
+    stream = _land(spark, landing, "gen_metered_data", [rows])
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        store = SnapshotStore(spark, os.path.join(scratch, "store"))
+        streaming.start_clean_history(stream, static, log, store, os.path.join(scratch, "ckpt"), CFG).awaitTermination()
+    finally:
+        spark.conf.set(merging, "true")
+    files = [name for _, _, names in os.walk(log) for name in names if name.endswith(".parquet")]
+    assert len(files) == 2 and spark.read.parquet(log).count() == len(rows)

@@ -224,12 +224,12 @@ def start_clean_history(
         # last to arrive of each can matter: a feed that re-sends readings
         # adds one log row per reading and batch, not one per copy. The log is
         # partitioned by generator, so a rebuild reads only the touched
-        # generators' folders. A replayed batch only repeats rows that the
+        # generators' folders; each batch adds one file to a folder. A replayed batch only repeats rows that the
         # keep-last reduction of the history collapses.
         reduced = ser.keep_last(batch, ["gen_id", "metered_datetime"], ["gen_mw"]).select(
             "gen_id", "metered_datetime", "gen_mw", "src_seq"
         )
-        reduced.write.mode("append").partitionBy("gen_id").parquet(meter_log_dir)
+        reduced.repartition("gen_id").write.mode("append").partitionBy("gen_id").parquet(meter_log_dir)
         log = batch.sparkSession.read.schema(meter_schema).option("basePath", meter_log_dir).parquet(meter_log_dir)
         src = static.with_tables(gen_metered_data=log)
         if store.latest_commit(date) is None:
