@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from windledger import RunConfig
 from windledger.operators.arrival import seq_at, split_by_arrival
 from windledger.operators.cleaning import build_history, history_rows
-from windledger.plans import refresh
+from windledger.plans import refresh, stores
 from windledger.sinks.landing import LandingStore
 from windledger.sinks.ledger import Ledger
 from windledger.sinks.months import MonthStore, month_digests
@@ -180,3 +180,11 @@ def test_ledger_refuses_a_second_writer(spark, scratch):
     with pytest.raises(RuntimeError):
         two.commit([{"name": "second"}])
     assert Ledger(spark, scratch, "name STRING").latest() == [{"name": "first"}]
+
+
+def test_readings_are_dealt_to_their_batches_once(spark):
+    rows = [(1, ts("2011-01-01"), float(seq), seq) for seq in (1, 2, 5, 6, 9)]
+    readings = spark.createDataFrame(rows, "gen_id long, datetime timestamp, gen_mw double, src_seq long")
+    dealt = stores.written_by_batch(readings, [2, 2, 6, 9])
+    assert _rows(dealt, "src_seq", "batch") == [(1, 1), (2, 1), (5, 3), (6, 3), (9, 4)]
+    assert all("batch=3" in path for path in dealt.where("batch = 3").select(F.input_file_name()).toPandas().iloc[:, 0])

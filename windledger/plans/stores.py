@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from ..config import RunConfig
 from ..operators.arrival import seq_at, split_by_arrival
 from ..operators.series import metered_output
 from ..sinks.landing import LandingStore
-from ..sinks.readings import ReadingStore
+from ..sinks.readings import READING_DDL, ReadingStore
 from ..sinks.workspace import new_work_dir
 from ..sources import SOURCE_TABLES, read_parquet_sources
 
@@ -36,6 +37,21 @@ def incremental_landing(
     return store.ledger.history().select("table_name", "landing", "n_landed", "n_stored", "high_mark")
 
 
+def written_by_batch(readings: DataFrame, marks: Sequence[int]) -> DataFrame:
+    """``readings`` with the batch they arrived in, in a folder for each batch.
+
+    Batches count from 1; ``marks`` holds the last src_seq of each. All readings are
+    typed and dealt out in one pass, and whoever asks for one batch reads only its folder.
+    """
+    ends = list(enumerate(marks, 1))
+    first = F.when(F.col("src_seq") <= ends[0][1], ends[0][0])
+    batch = reduce(lambda found, end: found.when(F.col("src_seq") <= end[1], end[0]), ends[1:], first).otherwise(1)
+    spark = readings.sparkSession
+    path = new_work_dir(spark, "batches")
+    readings.withColumn("batch", batch).write.partitionBy("batch").parquet(path)
+    return spark.read.schema(f"{READING_DDL}, batch INT").parquet(path)
+
+
 def meter_store_compaction(
     spark: SparkSession, base_dir: str, batches: int = 100, store_dir: str | None = None, cfg: RunConfig | None = None
 ) -> DataFrame:
@@ -50,17 +66,16 @@ def meter_store_compaction(
     n = feed.count()
     marks = seq_at(feed, [n * batch // batches for batch in range(batches + 1)])
     marks = [mark if mark is not None else -(1 << 63) for mark in marks]
-    readings = metered_output(feed, cfg or RunConfig())
+    readings = written_by_batch(metered_output(feed, cfg or RunConfig()), marks[1:])
     for batch in range(1, batches + 1):
-        arrived = readings.where(F.col("src_seq").between(marks[batch - 1] + 1, marks[batch]))
+        arrived = readings.where(F.col("batch") == batch)
         if batch == batches // 2:
             store.write_piece(arrived, batch)  # stopped here
             store = ReadingStore(spark, store.root)
         store.append(arrived, batch)
 
     # A reading counts from the first batch that has it; each later one replaces it.
-    number = F.array_size(F.filter(F.lit(marks[1:]), lambda mark: mark < F.col("src_seq"))) + 1
-    seen = readings.groupBy("gen_id", "datetime", number.alias("batch")).agg(F.lit(1).alias("one"))
+    seen = readings.select("gen_id", "datetime", "batch").distinct()
     first = F.min("batch").over(Window.partitionBy("gen_id", "datetime")) == F.col("batch")
     counts = seen.withColumn("first", first).groupBy("batch").agg(
         F.count_if("first").alias("n_new"), F.count_if(~F.col("first")).alias("n_replaced")
