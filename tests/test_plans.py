@@ -67,3 +67,11 @@ def test_tasks_take_no_more_of_a_larger_input(spark, tmp_path):
     size_shuffles(spark, f"{tmp_path}/readings.parquet")
     for bytes_in_task in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
         assert int(spark.conf.get(bytes_in_task)) <= 32 << 20
+
+
+def test_a_task_groups_few_readings(spark, tmp_path):
+    """At 6 bytes a reading in Parquet, and over 100 in the tables that group them."""
+    spark.range(10).write.parquet(f"{tmp_path}/few.parquet")
+    size_shuffles(spark, f"{tmp_path}/few.parquet")
+    for bytes_in_task in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+        assert int(spark.conf.get(bytes_in_task)) // 6 * 100 < 200 << 20
