@@ -75,3 +75,9 @@ def test_a_task_groups_few_readings(spark, tmp_path):
     size_shuffles(spark, f"{tmp_path}/few.parquet")
     for bytes_in_task in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
         assert int(spark.conf.get(bytes_in_task)) // 6 * 100 < 200 << 20
+
+
+def test_the_layout_of_meter_times_is_matched_once(spark, data_root):
+    plan = _plan(steps.metered_output(spark, os.path.join(data_root, "sf0.001")))
+    (result,) = [line for line in plan.splitlines() if "Project [" in line]
+    assert "AS datetime" in result and "RLIKE" not in result and "RLIKE" in plan

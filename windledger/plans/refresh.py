@@ -48,7 +48,10 @@ def monthly_pairs(src: Sources, cfg: RunConfig, months: DataFrame | None = None)
             weather_frcst_data=in_months(src.weather_frcst_data, F.col("target_datetime")),
         )
     pairs = build_history(src, cfg, meter=keep_last(meter, ["gen_id", "datetime"], ["gen_mw"])).aligned
-    return pairs.withColumn("month", month_label("datetime"))
+    return pairs.select(
+        "gen_id", *MAPPING_KEY, "datetime", month_label("datetime").alias("month"),
+        "ws", "gen_mw", "capacity", "in_acceptance", "in_constraint",
+    )
 
 
 def summarise(pairs: DataFrame) -> DataFrame:
